@@ -169,3 +169,102 @@ DAILY_LANDED = ("SELECT split_part(file_name, '/', 1) AS feed, CAST(landed_at AS
                 "count(*) AS lines, count(DISTINCT file_name) AS files FROM csv_drops GROUP BY ALL")
 
 ANSWER_ROUND_TRIP = f"SELECT c0, CAST(c1 AS DOUBLE) AS prediction FROM ({_complete_rows('reg_score')})"
+
+
+# -- delivered CSV lines -------------------------------------------------------------
+
+FEED_TYPES = {
+    "cat_train": [("c0", "STRING")] + [(c, "STRING") for c in CAT_COLS] + [("label", "INT")],
+    "cat_score": [("c0", "STRING")] + [(c, "STRING") for c in CAT_COLS],
+    "num_points": [("c0", "STRING")] + [(c, "DOUBLE") for c in NUM_COLS],
+    "reg_train": [("c0", "STRING")] + [(c, "INT") for c in NUM_COLS] + [("target", "DOUBLE")],
+    "reg_score": [("c0", "STRING")] + [(c, "INT") for c in NUM_COLS],
+}
+
+CLEANED_LINE = "regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '')"
+
+# Commas inside double quotes are hidden (quote-separated pieces with an even
+# 1-based index are inside quotes), the line is split on the rest, and each
+# field loses one pair of wrapping quotes.
+SPLIT_FIELDS = (
+    "list_transform(string_split(array_to_string(list_transform(string_split(cl, '\"'), "
+    "lambda s, i: CASE WHEN i % 2 = 0 THEN replace(s, ',', chr(57344)) ELSE s END), '\"'), ','), "
+    "lambda f: regexp_replace(replace(f, chr(57344), ','), '^\"(.*)\"$', '\\1'))")
+
+INT_TEXT = "[+-]?[0-9]+"
+DOUBLE_TEXT = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _typed(field: str, kind: str) -> str:
+    t = f"trim({field})"
+    if kind == "INT":
+        return f"CASE WHEN regexp_full_match({t}, '{INT_TEXT}') THEN TRY_CAST({t} AS INTEGER) END"
+    if kind == "DOUBLE":
+        return (f"CASE WHEN regexp_full_match({t}, '{DOUBLE_TEXT}') THEN TRY_CAST({t} AS DOUBLE) "
+                f"WHEN regexp_full_match({t}, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE) "
+                f"WHEN regexp_full_match({t}, '\\+?Inf(inity)?') THEN CAST('inf' AS DOUBLE) "
+                f"WHEN regexp_full_match({t}, '-Inf(inity)?') THEN CAST('-inf' AS DOUBLE) END")
+    return f"CASE WHEN {field} <> '' THEN {field} END"
+
+
+def _split_lines(where: str) -> str:
+    return (f"SELECT *, {SPLIT_FIELDS} AS fields FROM (SELECT file_name, line_no, landed_at, line, "
+            f"{CLEANED_LINE} AS cl FROM csv_drops WHERE {where})")
+
+
+def _scan(feed: str) -> str:
+    cols = ", ".join(f"{_typed(f'fields[{i + 1}]', kind)} AS {name}"
+                     for i, (name, kind) in enumerate(FEED_TYPES[feed]))
+    return (f"SELECT file_name, line_no, landed_at, {cols} FROM "
+            f"({_split_lines(f'starts_with(file_name, {chr(39)}{feed}/{chr(39)})')}) WHERE trim(cl) <> ''")
+
+
+SCAN_CAT_TRAIN = _scan("cat_train")
+SCAN_CAT_SCORE = _scan("cat_score")
+SCAN_NUM_POINTS = _scan("num_points")
+SCAN_REG_TRAIN = _scan("reg_train")
+SCAN_REG_SCORE = _scan("reg_score")
+
+
+def _reason(feed: str) -> str:
+    types = FEED_TYPES[feed]
+    parses = " AND ".join(f"(fields[{i + 1}] = '' OR ({_typed(f'fields[{i + 1}]', kind)}) IS NOT NULL)"
+                          for i, (_, kind) in enumerate(types) if kind != "STRING") or "true"
+    return (f"CASE WHEN len(fields) <> {len(types)} THEN 'field_count' WHEN fields[1] = '' THEN 'empty_id' "
+            f"WHEN NOT ({parses}) THEN 'unparsable' END")
+
+
+def _validated(source: str) -> str:
+    reason = "CASE " + " ".join(f"WHEN feed = '{f}' THEN {_reason(f)}" for f in FEED_TYPES) + " ELSE 'unknown_feed' END"
+    header = "CASE " + " ".join(f"WHEN feed = '{f}' THEN '{','.join(n for n, _ in t)}'"
+                                for f, t in FEED_TYPES.items()) + " END"
+    return (f"SELECT *, CASE WHEN status = 'bad' THEN reason END AS bad_reason FROM ("
+            f"SELECT *, CASE WHEN trim(cl) = '' THEN 'blank' WHEN cl = ({header}) THEN 'header' "
+            f"WHEN reason IS NULL THEN 'ok' ELSE 'bad' END AS status FROM ("
+            f"SELECT *, {reason} AS reason FROM (SELECT *, split_part(file_name, '/', 1) AS feed FROM "
+            f"({source}))))")
+
+
+_LATEST = ("SELECT file_name, line_no, landed_at, line FROM csv_drops QUALIFY row_number() OVER "
+           "(PARTITION BY file_name, line_no ORDER BY landed_at DESC, line DESC) = 1")
+
+
+def _split_of(source: str) -> str:
+    return (f"SELECT *, {SPLIT_FIELDS} AS fields FROM (SELECT file_name, line_no, landed_at, line, "
+            f"{CLEANED_LINE} AS cl FROM ({source}))")
+
+
+INGEST_LEDGER = (f"SELECT file_name, line_no, landed_at, feed, status, CASE WHEN status = 'ok' THEN fields[1] END AS c0 "
+                 f"FROM ({_validated(_split_of(_LATEST))})")
+
+QUARANTINE = (f"SELECT file_name, line_no, feed, bad_reason AS reason, line "
+              f"FROM ({_validated(_split_of(_LATEST))}) WHERE status = 'bad'")
+
+DELIVERY_REPORT = (
+    "SELECT file_name, landed_at, first(feed) AS feed, count(DISTINCT line_no) AS lines, "
+    "count(*) FILTER (WHERE status = 'ok') AS ok_lines, count(*) FILTER (WHERE status = 'bad') AS bad_lines, "
+    "count(*) FILTER (WHERE status = 'header') AS header_lines, "
+    "count(*) FILTER (WHERE status = 'blank') AS blank_lines, "
+    "landed_at > min(min(landed_at)) OVER (PARTITION BY file_name) AS redelivery "
+    f"FROM ({_validated(_split_of('SELECT DISTINCT file_name, line_no, landed_at, line FROM csv_drops'))}) "
+    "GROUP BY file_name, landed_at")
