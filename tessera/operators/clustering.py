@@ -1,9 +1,10 @@
-"""k-means fitting, exact assignment, cluster quality and stable cluster names.
+"""k-means fitting, assignment, cluster quality and stable cluster names.
 
-Fitting is MLlib's distributed k-means.  Everything downstream of a fit uses
-the centres (k x d numbers, model-sized) as literals inside column expressions:
-assignment, within-cluster cost and silhouette are single map or aggregate
-passes with no self-join and no pairwise distances.
+Fitting, assignment and silhouette are MLlib's compiled, distributed code:
+k-means iterations broadcast the centres and aggregate sums; the silhouette
+uses per-cluster sums (k rows) instead of pairwise distances.  The
+within-cluster cost is computed from the same per-cluster sums, so every
+measure is one aggregate over the rows plus model-sized arithmetic.
 """
 
 from __future__ import annotations
@@ -11,27 +12,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessera.operators.features import assemble
-
 LETTERS = [chr(ord("a") + i) for i in range(26)]
+_VECTOR = "__features"
+
+
+def _assembler(feature_cols: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(feature_cols), outputCol=_VECTOR, handleInvalid="error")
 
 
 def fit_kmeans(df: DataFrame, feature_cols: Sequence[str], k: int, seed: int = 12345,
-               max_iter: int = 20, tol: float = 1e-4) -> KMeansModel:
-    """MLlib k-means (k-means|| start, Euclidean) on the given numeric columns."""
-    data = assemble(df.select(*feature_cols), feature_cols, "__features")
-    km = KMeans(featuresCol="__features", k=k, seed=seed, maxIter=max_iter, tol=tol,
-                distanceMeasure="euclidean")
-    return km.fit(data)
+               max_iter: int = 20, tol: float = 1e-4) -> PipelineModel:
+    """MLlib k-means (k-means|| start, Euclidean) on the given numeric columns.
+
+    Returns a pipeline (assembler and k-means model) that assigns raw rows.
+    """
+    assembler = _assembler(feature_cols)
+    vectors = assembler.transform(df.select(*feature_cols)).persist()
+    try:
+        return PipelineModel(stages=[assembler, _kmeans(k, seed, max_iter, tol).fit(vectors)])
+    finally:
+        vectors.unpersist()
 
 
-def centres_of(model: KMeansModel) -> list[list[float]]:
-    return [[float(v) for v in c] for c in model.clusterCenters()]
+def _kmeans(k: int, seed: int, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
+    return KMeans(featuresCol=_VECTOR, k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean")
+
+
+def centres_of(model: PipelineModel | KMeansModel) -> list[list[float]]:
+    km = model.stages[-1] if isinstance(model, PipelineModel) else model
+    return [[float(v) for v in c] for c in km.clusterCenters()]
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]], feature_names: Sequence[str]) -> DataFrame:
@@ -43,118 +60,118 @@ def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]], featu
     return spark.createDataFrame(rows, schema)
 
 
-def _sq_dist(feature_cols: Sequence[str], centre: Sequence[float]) -> Column:
-    terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(feature_cols, centre)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+def assign(df: DataFrame, model: PipelineModel, out_col: str = "cluster") -> DataFrame:
+    """Append the number of the nearest centre (map-only; ties go to the lower number)."""
+    cols = df.columns
+    return model.transform(df).select(*cols, F.col("prediction").cast("int").alias(out_col))
 
 
-def nearest_centre(feature_cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Index of the centre at the least squared Euclidean distance; ties to the lower index."""
-    cands = [F.struct(_sq_dist(feature_cols, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]
-    best = cands[0] if len(cands) == 1 else F.least(*cands)
-    return best.getField("i").cast("int")
+def cluster_sums(df: DataFrame, feature_cols: Sequence[str], cluster_col: str) -> list:
+    """Per cluster: count, coordinate sums and sum of squared norms (k rows)."""
+    sq = None
+    for c in feature_cols:
+        sq = F.col(c) * F.col(c) if sq is None else sq + F.col(c) * F.col(c)
+    return (df.groupBy(cluster_col)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("q"),
+                 *[F.sum(F.col(c)).alias(f"s__{c}") for c in feature_cols])
+            .collect())
 
 
-def assign(df: DataFrame, feature_cols: Sequence[str], centres: Sequence[Sequence[float]],
-           out_col: str = "cluster") -> DataFrame:
-    """Append the nearest centre's number (map-only)."""
-    return df.withColumn(out_col, nearest_centre(feature_cols, centres))
+def wssse_value(sums: list, feature_cols: Sequence[str], cluster_col: str,
+                centres: Sequence[Sequence[float]]) -> float:
+    """Sum over rows of the squared distance to their cluster's centre, from the
+    per-cluster sums: ``Q - 2 c.S + n |c|^2`` for every cluster."""
+    total = 0.0
+    for r in sums:
+        c = centres[r[cluster_col]]
+        total += (float(r["q"]) - 2.0 * sum(v * float(r[f"s__{f}"]) for v, f in zip(c, feature_cols))
+                  + float(r["n"]) * sum(v * v for v in c))
+    return total
 
 
 def wssse(df: DataFrame, feature_cols: Sequence[str], cluster_col: str,
           centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Sum of squared distances from each row to the centre of its cluster: ``(wssse)``."""
-    own = None
-    for i, c in enumerate(centres):
-        d = _sq_dist(feature_cols, c)
-        own = F.when(F.col(cluster_col) == i, d) if own is None else own.when(F.col(cluster_col) == i, d)
-    return df.agg(F.sum(own).cast("double").alias("wssse"))
+    """Within-cluster sum of squared distances to the given centres: ``(wssse)``."""
+    value = wssse_value(cluster_sums(df, feature_cols, cluster_col), feature_cols, cluster_col, centres)
+    return _one(df.sparkSession, "wssse", value)
 
 
-def silhouette(df: DataFrame, feature_cols: Sequence[str], cluster_col: str) -> DataFrame:
-    """Mean silhouette under squared Euclidean distance: ``(silhouette)``.
-
-    With per-cluster count n, coordinate sums S and sum of squared norms Q, the
-    mean squared distance from x to the points of cluster C is
-    ``x.x - 2 x.S/n + Q/n``.  So one small aggregate (k rows) and one pass give
-    the exact value with no pairwise work.  a(x) excludes x itself
-    (``n / (n - 1)`` times its own-cluster mean), b(x) is the least mean over
-    other clusters, and a point alone in its cluster scores 0.
+def silhouette_value(df: DataFrame, feature_cols: Sequence[str], cluster_col: str) -> float:
+    """Mean silhouette under squared Euclidean distance.
+
+    MLlib's evaluator uses the per-cluster sums: the mean squared distance from x
+    to cluster C is ``x.x - 2 x.S/n + Q/n``, so there is no pairwise work; a
+    point alone in its cluster scores 0.  A single cluster is an error.
     """
-    sums = [F.sum(F.col(c)).alias(f"s__{c}") for c in feature_cols]
-    sq = None
-    for c in feature_cols:
-        sq = F.col(c) * F.col(c) if sq is None else sq + F.col(c) * F.col(c)
-    stats = (df.groupBy(cluster_col)
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("q"), *sums)
-             .collect())
-    if len(stats) < 2:
+    clusters = df.select(cluster_col).distinct().limit(2).count()
+    if clusters < 2:
         raise ValueError("silhouette needs at least two clusters")
-    xx = sq
-    cl = F.col(cluster_col)
-    mean_d = {}
-    for r in stats:
-        n = float(r["n"])
-        dot = None
-        for c in feature_cols:
-            t = F.col(c) * F.lit(float(r[f"s__{c}"]) / n)
-            dot = t if dot is None else dot + t
-        mean_d[r[cluster_col]] = (xx - F.lit(2.0) * dot + F.lit(float(r["q"]) / n), r["n"])
-    own_d, own_n = None, None
-    for key, (d, n) in mean_d.items():
-        own_d = F.when(cl == key, d) if own_d is None else own_d.when(cl == key, d)
-        own_n = F.when(cl == key, F.lit(n)) if own_n is None else own_n.when(cl == key, F.lit(n))
-    a = own_d * own_n / (own_n - F.lit(1))
-    b = F.least(*[F.when(cl != key, d) for key, (d, _) in mean_d.items()])
-    s = (F.when(own_n <= 1, F.lit(0.0))
-         .when(a < b, F.lit(1.0) - a / b)
-         .when(a > b, b / a - F.lit(1.0))
-         .otherwise(F.lit(0.0)))
-    return df.agg(F.avg(s).cast("double").alias("silhouette"))
+    data = _assembler(feature_cols).transform(df.select(*feature_cols, F.col(cluster_col).cast("double")))
+    evaluator = ClusteringEvaluator(featuresCol=_VECTOR, predictionCol=cluster_col, metricName="silhouette",
+                                    distanceMeasure="squaredEuclidean")
+    return float(evaluator.evaluate(data))
+
+
+def silhouette(df: DataFrame, feature_cols: Sequence[str], cluster_col: str) -> DataFrame:
+    """Mean silhouette as a one-row frame ``(silhouette)``."""
+    return _one(df.sparkSession, "silhouette", silhouette_value(df, feature_cols, cluster_col))
+
+
+def _one(spark: SparkSession, name: str, value: float) -> DataFrame:
+    return spark.createDataFrame([(float(value),)], StructType([StructField(name, DoubleType(), True)]))
 
 
 def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: int = 12345,
-          parallelism: int = 8) -> tuple[dict[int, list[list[float]]], DataFrame]:
+          parallelism: int = 8) -> tuple[dict[int, PipelineModel], DataFrame]:
     """Fit k-means for every k and measure each model's silhouette and cost.
 
-    ``df`` should be persisted by the caller: every fit and measure rereads it.
-    The fits are independent Spark jobs, submitted from a thread pool so that
-    small fits overlap.  Returns the centres per k and ``(k, silhouette, wssse)``.
+    The feature vectors are assembled and persisted once and shared by every
+    fit and measure.  The fits are independent Spark jobs, submitted from a
+    thread pool so that small fits overlap.  Returns the models per k and
+    ``(k, silhouette, wssse)``.
     """
     spark = df.sparkSession
+    assembler = _assembler(feature_cols)
+    vectors = assembler.transform(df.select(*feature_cols)).persist()
+    evaluator = ClusteringEvaluator(featuresCol=_VECTOR, predictionCol="prediction", metricName="silhouette",
+                                    distanceMeasure="squaredEuclidean")
 
     def one(k: int):
-        model = fit_kmeans(df, feature_cols, k, seed=seed)
-        centres = centres_of(model)
-        assigned = assign(df, feature_cols, centres)
-        sil = silhouette(assigned, feature_cols, "cluster").collect()[0][0]
-        cost = wssse(assigned, feature_cols, "cluster", centres).collect()[0][0]
-        return k, centres, float(sil), float(cost)
-
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        results = list(pool.map(one, ks))
+        km = _kmeans(k, seed).fit(vectors)
+        assigned = km.transform(vectors)
+        sil = float(evaluator.evaluate(assigned))
+        sums = cluster_sums(assigned.withColumn("prediction", F.col("prediction").cast("int")),
+                            feature_cols, "prediction")
+        cost = wssse_value(sums, feature_cols, "prediction", centres_of(km))
+        return k, PipelineModel(stages=[assembler, km]), sil, cost
+
+    try:
+        with ThreadPoolExecutor(max(1, parallelism)) as pool:
+            results = list(pool.map(one, ks))
+    finally:
+        vectors.unpersist()
     table = spark.createDataFrame(
         [(k, s, c) for k, _, s, c in results],
         StructType([StructField("k", IntegerType(), False), StructField("silhouette", DoubleType(), True),
                     StructField("wssse", DoubleType(), True)]))
-    return {k: centres for k, centres, _, _ in results}, table
+    return {k: m for k, m, _, _ in results}, table
 
 
-def choose_k(sweep_table: DataFrame) -> DataFrame:
-    """The best strict interior silhouette peak, else the best k overall.
+def choose_k(sweep_table: DataFrame, rule: str = "peak") -> DataFrame:
+    """Pick k from a sweep ``(k, silhouette, wssse)``.
 
-    A peak is a k, other than the smallest and largest swept, whose silhouette
-    exceeds both neighbours'.  Ties go to the smaller k.  The sweep has one row
-    per k, so the unpartitioned window is over a model-sized table.
+    ``rule="peak"``: the best strict interior silhouette peak, else the best k
+    overall.  A peak is a k, other than the smallest and largest swept, whose
+    silhouette exceeds both neighbours'.  ``rule="max"``: the best silhouette.
+    Ties go to the smaller k.  The sweep has one row per k, so the unpartitioned
+    window is over a model-sized table.
     """
+    if rule not in ("peak", "max"):
+        raise ValueError(f"unknown rule {rule!r}")
     w = Window.orderBy("k")
-    marked = sweep_table.withColumn(
-        "is_peak",
-        F.coalesce((F.col("silhouette") > F.lag("silhouette").over(w))
-                   & (F.col("silhouette") > F.lead("silhouette").over(w)), F.lit(False)))
+    peak = F.coalesce((F.col("silhouette") > F.lag("silhouette").over(w))
+                      & (F.col("silhouette") > F.lead("silhouette").over(w)), F.lit(False))
+    marked = sweep_table.withColumn("is_peak", peak if rule == "peak" else F.lit(False))
     return (marked.orderBy(F.col("is_peak").desc(), F.col("silhouette").desc(), F.col("k").asc())
             .limit(1).select("k", "silhouette", "wssse"))
 

@@ -45,3 +45,8 @@ def with_folds(df: DataFrame, id_col: str = "c0", k: int = 5, out_col: str = "fo
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 2) -> DataFrame:
     """First ``n`` rows in a total order of ``order_by`` (a top-k, never a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
+def answers(df: DataFrame, id_col: str, value_col: str, out_id: str = "c0", out_value: str | None = None) -> DataFrame:
+    """The answer table: the id and one value per row, nothing else."""
+    return df.select(F.col(id_col).alias(out_id), F.col(value_col).alias(out_value or value_col))

@@ -3,17 +3,20 @@
 Clean rows have no null, NaN or infinite value in c0..c7 (c7 is checked but is
 not a feature).  Features c1..c6 are standardized by their mean and sample
 deviation over the clean rows.  The chosen model is kept as two small tables,
-its scaling and its named centres, so later jobs assign rows without refitting.
+its scaling and cluster names, beside the saved k-means model, so later jobs
+assign rows without refitting.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tessera.operators import clustering as C
 from tessera.operators import features as feat
+from tessera.operators.prepare import answers as project_answers
 from tessera.plans import store
 from tessera.plans.inputs import clean_points, new_run_folder
 from tessera.sources.csv_io import read_csv, write_csv
@@ -39,38 +42,38 @@ def scaled_points(spark: SparkSession, root: str) -> DataFrame:
     return with_scaled(rows, _scaling(rows))
 
 
-def _fit_k5(spark: SparkSession, root: str) -> tuple[DataFrame, list[list[float]]]:
-    points = scaled_points(spark, root).persist()
-    return points, C.centres_of(C.fit_kmeans(points, SCALED, FIT_K))
+def _fit_k5(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel]:
+    """Standardized clean rows and the five-centre model fitted on them."""
+    points = scaled_points(spark, root)
+    return points, C.fit_kmeans(points, SCALED, FIT_K)
 
 
 def kmeans_fit_num(spark: SparkSession, root: str) -> DataFrame:
     """Five k-means centres (seed 12345) in standardized units: ``(cluster, feature, value)``."""
-    points, centres = _fit_k5(spark, root)
-    points.unpersist()
-    return C.centres_frame(spark, centres, CLUSTER_FEATURES)
+    _, model = _fit_k5(spark, root)
+    return C.centres_frame(spark, C.centres_of(model), CLUSTER_FEATURES)
 
 
 def cluster_assign_num(spark: SparkSession, root: str) -> DataFrame:
     """Each clean row's nearest centre of the five-centre model: ``(c0, cluster)``."""
-    points, centres = _fit_k5(spark, root)
-    return C.assign(points, SCALED, centres).select("c0", "cluster")
+    points, model = _fit_k5(spark, root)
+    return C.assign(points, model).select("c0", "cluster")
 
 
 def silhouette_num(spark: SparkSession, root: str) -> DataFrame:
-    points, centres = _fit_k5(spark, root)
-    return C.silhouette(C.assign(points, SCALED, centres), SCALED, "cluster")
+    points, model = _fit_k5(spark, root)
+    return C.silhouette(C.assign(points, model), SCALED, "cluster")
 
 
 def wssse_num(spark: SparkSession, root: str) -> DataFrame:
-    points, centres = _fit_k5(spark, root)
-    return C.wssse(C.assign(points, SCALED, centres), SCALED, "cluster", centres)
+    points, model = _fit_k5(spark, root)
+    return C.wssse(C.assign(points, model), SCALED, "cluster", C.centres_of(model))
 
 
 def cluster_letters(spark: SparkSession, root: str) -> DataFrame:
     """Letters for the five-centre assignment, ordered by each cluster's smallest id."""
-    points, centres = _fit_k5(spark, root)
-    assigned = C.assign(points, SCALED, centres).select("c0", "cluster").persist()
+    points, model = _fit_k5(spark, root)
+    assigned = C.assign(points, model).select("c0", "cluster")
     _, named = C.name_by_first_id(assigned, "c0", "cluster")
     return named.select("c0", "output")
 
@@ -78,22 +81,27 @@ def cluster_letters(spark: SparkSession, root: str) -> DataFrame:
 _SWEEP_SCHEMA = StructType([StructField("k", IntegerType(), False),
                             StructField("silhouette", DoubleType(), True),
                             StructField("wssse", DoubleType(), True),
-                            StructField("centres", ArrayType(ArrayType(DoubleType())), True)])
-
-
-def _sweep_with_centres(spark: SparkSession, root: str) -> DataFrame:
-    points = scaled_points(spark, root).select("c0", *SCALED).persist()
-    try:
-        centres, table = C.sweep(points, SCALED, SWEEP_KS)
-    finally:
-        points.unpersist()
-    rows = [(r["k"], r["silhouette"], r["wssse"], centres[r["k"]]) for r in table.collect()]
+                            StructField("centres", ArrayType(ArrayType(DoubleType())), True),
+                            StructField("model_path", StringType(), True)])
+
+
+def _sweep_with_models(spark: SparkSession, root: str) -> DataFrame:
+    """Run the sweep, save every fitted model, and list them with their measures."""
+    points = scaled_points(spark, root).select("c0", *SCALED)
+    models, table = C.sweep(points, SCALED, SWEEP_KS)
+    folder = new_run_folder(spark, "kmeans_sweep")
+    rows = []
+    for r in table.collect():
+        path = f"{folder}/k{r['k']}"
+        models[r["k"]].write().save(path)
+        rows.append((r["k"], r["silhouette"], r["wssse"], C.centres_of(models[r["k"]]), path))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
 def sweep_table(spark: SparkSession, root: str) -> DataFrame:
-    """k = 2..26 with each model's silhouette, cost and centres (saved once per dataset)."""
-    return store.table(spark, root, "kmeans_sweep", lambda: _sweep_with_centres(spark, root))
+    """k = 2..26 with each model's silhouette, cost, centres and saved location
+    (computed once per dataset)."""
+    return store.table(spark, root, "kmeans_sweep", lambda: _sweep_with_models(spark, root))
 
 
 def kmeans_sweep_num(spark: SparkSession, root: str) -> DataFrame:
@@ -105,35 +113,37 @@ def choose_k_num(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chosen_model(spark: SparkSession, root: str) -> DataFrame:
-    """The chosen model as rows ``(kind, key, idx, value, name)``: scaling and named centres."""
+    """The chosen model as rows ``(kind, key, idx, value, name)``: the scaling, the
+    saved model's location and the cluster names."""
     rows = clean_points(spark, root)
     scaling = _scaling(rows)
     sweep = sweep_table(spark, root)
     k = C.choose_k(sweep.select("k", "silhouette", "wssse")).collect()[0]["k"]
-    centres = sweep.filter(F.col("k") == k).collect()[0]["centres"]
-    assigned = C.assign(with_scaled(rows, scaling), SCALED, centres).select("c0", "cluster")
+    path = sweep.filter(F.col("k") == k).collect()[0]["model_path"]
+    model = PipelineModel.load(path)
+    assigned = C.assign(with_scaled(rows, scaling).select("c0", *SCALED), model).select("c0", "cluster")
     names, _ = C.name_by_first_id(assigned, "c0", "cluster")
     out = [("scale", c, i, [float(scaling[c][0]), float(scaling[c][1] or 0.0)], None)
            for i, c in enumerate(CLUSTER_FEATURES)]
-    out += [("centre", str(i), i, [float(v) for v in centre], names.get(i)) for i, centre in enumerate(centres)]
+    out += [("name", str(i), i, [], name) for i, name in sorted(names.items())]
+    out += [("model", path, k, [], None)]
     return spark.createDataFrame(out, "kind string, key string, idx int, value array<double>, name string")
 
 
-def cluster_model(spark: SparkSession, root: str) -> tuple[dict[str, tuple[float, float]], list[list[float]],
+def cluster_model(spark: SparkSession, root: str) -> tuple[dict[str, tuple[float, float]], PipelineModel,
                                                              dict[int, str]]:
-    """Scaling, centres and cluster names of the chosen model (loaded if saved)."""
+    """Scaling, fitted model and cluster names of the chosen model (loaded if saved)."""
     rows = store.table(spark, root, "cluster_model", lambda: _chosen_model(spark, root)).collect()
     scaling = {r["key"]: (r["value"][0], r["value"][1]) for r in rows if r["kind"] == "scale"}
-    ordered = sorted((r for r in rows if r["kind"] == "centre"), key=lambda r: r["idx"])
-    centres = [list(r["value"]) for r in ordered]
-    names = {r["idx"]: r["name"] for r in ordered if r["name"] is not None}
-    return scaling, centres, names
+    names = {r["idx"]: r["name"] for r in rows if r["kind"] == "name"}
+    model = PipelineModel.load([r["key"] for r in rows if r["kind"] == "model"][0])
+    return scaling, model, names
 
 
-def name_rows(rows: DataFrame, scaling: dict[str, tuple[float, float]], centres: list[list[float]],
+def name_rows(rows: DataFrame, scaling: dict[str, tuple[float, float]], model: PipelineModel,
               names: dict[int, str]) -> DataFrame:
     """Append ``output``: the name of the nearest centre, using a saved model."""
-    assigned = C.assign(with_scaled(rows, scaling), SCALED, centres, "__cluster")
+    assigned = C.assign(with_scaled(rows, scaling), model, "__cluster")
     return C.with_names(assigned, "__cluster", names).drop("__cluster", *SCALED)
 
 
@@ -145,8 +155,8 @@ def cluster_table(spark: SparkSession, root: str, out_path: str | None = None) -
     chosen model and writes ``c0, output`` as header-less CSV into a new folder (an
     existing folder is refused).  Returns the answers read back from that folder.
     """
-    scaling, centres, names = cluster_model(spark, root)
-    answers = name_rows(clean_points(spark, root), scaling, centres, names).select("c0", "output")
+    scaling, model, names = cluster_model(spark, root)
+    answers = project_answers(name_rows(clean_points(spark, root), scaling, model, names), "c0", "output")
     path = out_path or new_run_folder(spark, "cluster_table")
     write_csv(answers, path)
     return read_csv(spark, path, ANSWER_SCHEMA)
@@ -154,7 +164,7 @@ def cluster_table(spark: SparkSession, root: str, out_path: str | None = None) -
 
 def cluster_profile_num(spark: SparkSession, root: str) -> DataFrame:
     """Size and raw means of c1..c7 of every named cluster."""
-    scaling, centres, names = cluster_model(spark, root)
-    named = name_rows(clean_points(spark, root), scaling, centres, names)
+    scaling, model, names = cluster_model(spark, root)
+    named = name_rows(clean_points(spark, root), scaling, model, names)
     return named.groupBy("output").agg(F.count(F.lit(1)).alias("rows"),
                                        *[F.avg(c).alias(f"mean_{c}") for c in NUM_COLUMNS])

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from tessera.operators import metrics as M
 from tessera.operators.models import forest_regressor, gbt_regressor, linear_regressor, numeric_preparation
+from tessera.operators.prepare import answers as project_answers
 from tessera.operators.prepare import train_test, with_folds
 from tessera.operators.selection import best_point, cross_validate, grid, rank_families, rmse_of, scores_frame
 from tessera.plans import store
@@ -245,7 +246,7 @@ def regress_table(spark: SparkSession, root: str, out_path: str | None = None) -
     model = regressor_model(spark, root)
     path = out_path or new_run_folder(spark, "regress_table")
     leaderboard(spark, root).write.mode("errorifexists").parquet(f"{path}_leaderboard")
-    answers = _predict(model, complete_rows(spark, root, "reg_score"), ["c0"])
+    answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
     write_csv(answers, path)
     return read_csv(spark, path, ANSWER_SCHEMA)
 

@@ -48,12 +48,21 @@ def test_silhouette_refuses_one_cluster(spark):
 
 
 def test_assign_and_wssse(spark):
-    centres = [[0.0, 0.0], [10.0, 0.0]]
-    df = spark.createDataFrame([(1.0, 1.0), (9.0, -1.0), (5.0, 0.0)], "x double, y double")
-    out = C.assign(df, ["x", "y"], centres).collect()
-    assert [r["cluster"] for r in out] == [0, 1, 0]
-    cost = C.wssse(C.assign(df, ["x", "y"], centres), ["x", "y"], "cluster", centres).first()[0]
-    assert cost == pytest.approx(2 + 2 + 25)
+    rows = [(0.0 + i * 0.1, 0.0) for i in range(5)] + [(10.0 + i * 0.1, 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    model = C.fit_kmeans(df, ["x", "y"], 2)
+    centres = C.centres_of(model)
+    out = C.assign(df, model).collect()
+    groups = {}
+    for r in out:
+        groups.setdefault(r["cluster"], set()).add(r["x"] >= 5)
+    assert len(groups) == 2 and all(len(g) == 1 for g in groups.values())
+    for r in out:
+        d = [sum((a - b) ** 2 for a, b in zip((r["x"], r["y"]), c)) for c in centres]
+        assert r["cluster"] == d.index(min(d))
+    brute = sum(sum((a - b) ** 2 for a, b in zip((r["x"], r["y"]), centres[r["cluster"]])) for r in out)
+    got = C.wssse(C.assign(df, model), ["x", "y"], "cluster", centres).first()[0]
+    assert got == pytest.approx(brute, rel=1e-9)
 
 
 def test_exact_auc_with_ties(spark):
