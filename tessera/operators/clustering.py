@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from tessera.operators.selection import default_parallelism
+
 LETTERS = [chr(ord("a") + i) for i in range(26)]
 _VECTOR = "__features"
 
@@ -122,7 +124,7 @@ def _one(spark: SparkSession, name: str, value: float) -> DataFrame:
 
 
 def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: int = 12345,
-          parallelism: int = 8) -> tuple[dict[int, PipelineModel], DataFrame]:
+          parallelism: int | None = None) -> tuple[dict[int, PipelineModel], DataFrame]:
     """Fit k-means for every k and measure each model's silhouette and cost.
 
     The feature vectors are assembled and persisted once and shared by every
@@ -131,6 +133,7 @@ def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: i
     ``(k, silhouette, wssse)``.
     """
     spark = df.sparkSession
+    parallelism = parallelism or default_parallelism(spark)
     assembler = _assembler(feature_cols)
     vectors = assembler.transform(df.select(*feature_cols)).persist()
     evaluator = ClusteringEvaluator(featuresCol=_VECTOR, predictionCol="prediction", metricName="silhouette",

@@ -41,15 +41,22 @@ def auc_of(pred: DataFrame, label_col: str = "label") -> float:
     return roc_auc_value(scored, "p1", label_col, num_bins=0)
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: twice the cores (small fits leave cores idle between their
+    jobs), at least 4 and at most 32 so the driver is not flooded with jobs."""
+    return max(4, min(32, 2 * spark.sparkContext.defaultParallelism))
+
+
 def cross_validate(data: DataFrame, make_estimator: Callable[[Point], Estimator], points: Sequence[Point],
                    metric: Callable[[DataFrame], float], fold_col: str = "fold", k: int = 5,
-                   parallelism: int = 8, canonical: Callable[[Point], Point] | None = None) -> list[float]:
+                   parallelism: int | None = None, canonical: Callable[[Point], Point] | None = None) -> list[float]:
     """Mean over ``k`` folds of ``metric`` on each held-out fold, for every point.
 
     ``data`` should be persisted by the caller: every fit rereads it.
     ``canonical`` maps a point to a representative of the points that fit the same
     model; each representative is fitted once per fold.
     """
+    parallelism = parallelism or default_parallelism(data.sparkSession)
     canon = canonical or (lambda p: p)
     keys = [tuple(sorted(canon(p).items())) for p in points]
     unique = list(dict.fromkeys(keys))

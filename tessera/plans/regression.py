@@ -136,7 +136,7 @@ def _estimator(family: str, p: dict):
     return linear_regressor(q["reg_param"], q["elastic_net_param"])
 
 
-def cv_scores(train: DataFrame, family: str, parallelism: int = 8) -> DataFrame:
+def cv_scores(train: DataFrame, family: str, parallelism: int | None = None) -> DataFrame:
     """Mean 5-fold RMSE at every grid point of one family, on standardized c1..c7.
 
     The scaler is fitted once on ``train``; fold fits reuse the persisted
