@@ -29,6 +29,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^[+-]?NaN$"
 POS_INF_PATTERN = r"^\+?Inf(inity)?$"
 NEG_INF_PATTERN = r"^-Inf(inity)?$"
+# Every text that parse_double accepts, as one pattern (for validation only).
+DOUBLE_TEXT_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Inf(inity)?)$"
 
 
 def clean_line(line: Column) -> Column:
@@ -55,12 +57,14 @@ def split_fields(cleaned: Column) -> Column:
         lambda s, i: F.when(i % 2 == 1, F.replace(s, F.lit(","), F.lit(_HIDDEN_COMMA))).otherwise(s),
     )
     raw = F.split(F.array_join(hidden, '"'), ",", -1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.regexp_replace(
             F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), r'^"(.*)"$', "$1"
         ),
     )
+    # Most lines hold no quote at all: a plain split gives the same fields.
+    return F.when(F.instr(cleaned, '"') == 0, F.split(cleaned, ",", -1)).otherwise(quoted)
 
 
 def parse_int(field: Column) -> Column:
@@ -94,7 +98,10 @@ def parse_field(field: Column, data_type: DataType) -> Column:
 
 
 def field_parses(field: Column, data_type: DataType) -> Column:
-    """True when a field is empty or parses as ``data_type``."""
+    """True when a field is empty or parses as ``data_type`` (one pattern test;
+    an INT is also cast, to refuse values beyond 32 bits)."""
     if isinstance(data_type, StringType):
         return F.lit(True)
+    if isinstance(data_type, DoubleType):
+        return (field == F.lit("")) | F.trim(field).rlike(DOUBLE_TEXT_PATTERN)
     return (field == F.lit("")) | parse_field(field, data_type).isNotNull()

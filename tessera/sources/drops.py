@@ -57,42 +57,48 @@ def typed_fields(fields: Column, schema: StructType) -> list[Column]:
     return [T.parse_field(F.get(fields, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
 
 
-def _feed_checks(feed: str, cleaned: Column, fields: Column) -> tuple[Column, Column]:
-    """(status, reason) of a non-blank line of a known feed."""
+def _feed_reason(feed: str, fields: Column) -> Column:
+    """Why a non-blank line of a known feed is bad, or null when it is valid."""
     schema = FEED_SCHEMAS[feed]
-    n = len(schema.fields)
     parses = F.lit(True)
     for i, f in enumerate(schema.fields):
         if not isinstance(f.dataType, StringType):
             parses = parses & T.field_parses(F.get(fields, i), f.dataType)
-    reason = (F.when(F.size(fields) != n, F.lit("field_count"))
-              .when(F.get(fields, 0) == F.lit(""), F.lit("empty_id"))
-              .when(~parses, F.lit("unparsable")))
-    status = (F.when(cleaned == F.lit(header_text(feed)), F.lit("header"))
-              .when(reason.isNull(), F.lit("ok"))
-              .otherwise(F.lit("bad")))
-    return status, reason
+    return (F.when(F.size(fields) != len(schema.fields), F.lit("field_count"))
+            .when(F.get(fields, 0) == F.lit(""), F.lit("empty_id"))
+            .when(~parses, F.lit("unparsable")))
 
 
 def with_validation(drops: DataFrame) -> DataFrame:
     """Append ``feed``, ``status`` (blank/header/ok/bad), ``reason`` (bad lines
-    only), the split ``fields`` and ``c0`` (first field of an ok line)."""
+    only), the split ``fields`` and ``c0`` (first field of an ok line).
+
+    Each step is its own projection over the previous one, and each derived
+    column is used more than once, so the optimizer keeps them as separate
+    evaluations: the line is split once and every field is tested once.
+    """
     cleaned = T.clean_line(F.col("line"))
     out = drops.withColumns({"feed": feed_of(), "__line": cleaned})
     out = out.withColumn("fields", T.split_fields(F.col("__line")))
-    status: Column | None = None
     reason: Column | None = None
+    header: Column | None = None
     for feed in FEED_SCHEMAS:
-        st, rs = _feed_checks(feed, F.col("__line"), F.col("fields"))
         is_feed = F.col("feed") == F.lit(feed)
-        status = F.when(is_feed, st) if status is None else status.when(is_feed, st)
+        rs = _feed_reason(feed, F.col("fields"))
         reason = F.when(is_feed, rs) if reason is None else reason.when(is_feed, rs)
-    status = F.when(T.is_blank(F.col("__line")), F.lit("blank")).otherwise(status.otherwise(F.lit("bad")))
-    reason = (F.when(status != F.lit("bad"), F.lit(None).cast("string"))
-              .otherwise(F.coalesce(reason, F.lit("unknown_feed"))))
-    out = out.withColumns({"status": status, "reason": reason})
-    out = out.withColumn("c0", F.when(F.col("status") == "ok", F.get(F.col("fields"), 0)))
-    return out.drop("__line")
+        hd = F.lit(header_text(feed))
+        header = F.when(is_feed, hd) if header is None else header.when(is_feed, hd)
+    out = out.withColumn("__reason", reason.otherwise(F.lit("unknown_feed")))
+    status = (F.when(T.is_blank(F.col("__line")), F.lit("blank"))
+              .when(F.col("__line") == header, F.lit("header"))
+              .when(F.col("__reason").isNull(), F.lit("ok"))
+              .otherwise(F.lit("bad")))
+    out = out.withColumn("status", status)
+    out = out.withColumns({
+        "reason": F.when(F.col("status") == F.lit("bad"), F.col("__reason")),
+        "c0": F.when(F.col("status") == F.lit("ok"), F.get(F.col("fields"), 0)),
+    })
+    return out.drop("__line", "__reason")
 
 
 def latest_delivery(drops: DataFrame) -> DataFrame:
