@@ -40,14 +40,19 @@ def collect_labels(vocab: DataFrame, cols: Sequence[str],
     """Labels of each column in index order, for building an indexer model.
 
     Refuses a column whose vocabulary exceeds ``max_vocabulary``: such a column is
-    id-like and must not be one-hot encoded.
+    id-like and must not be one-hot encoded.  The vocabulary is computed once
+    (persisted while its size is checked and it is collected).
     """
-    sizes = {r["column_name"]: r["n"] for r in
-             vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_vocabulary}
-    if too_big:
-        raise ValueError(f"columns too id-like to encode (distinct values): {too_big}")
-    rows = vocab.select("column_name", "value", "idx").collect()
+    vocab = vocab.select("column_name", "value", "idx").persist()
+    try:
+        sizes = {r["column_name"]: r["n"] for r in
+                 vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        too_big = {c: n for c, n in sizes.items() if n > max_vocabulary}
+        if too_big:
+            raise ValueError(f"columns too id-like to encode (distinct values): {too_big}")
+        rows = vocab.collect()
+    finally:
+        vocab.unpersist()
     labels: dict[str, list[str]] = {c: [None] * sizes.get(c, 0) for c in cols}
     for r in rows:
         labels[r["column_name"]][r["idx"]] = r["value"]

@@ -9,6 +9,8 @@ only reports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from tessera.operators import metrics as M
 from tessera.operators.models import forest_regressor, gbt_regressor, linear_regressor, numeric_preparation
 from tessera.operators.prepare import answers as project_answers
 from tessera.operators.prepare import train_test, with_folds
-from tessera.operators.selection import best_point, cross_validate, grid, rank_families, rmse_of, scores_frame
+from tessera.operators.selection import (best_point, cross_validate, default_parallelism, grid, rank_families,
+                                         rmse_of, scores_frame)
 from tessera.plans import store
 from tessera.plans.inputs import complete_rows, new_run_folder
 from tessera.sources.csv_io import read_csv, write_csv
@@ -92,21 +95,29 @@ def elastic_net_reg(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the penalized linear model at every elastic-net grid point.
 
     Fitted on the training split; the penalty applies to standardized features and
-    the coefficients are reported in the features' own units.  Returns
+    the coefficients are reported in the features' own units.  Points that give
+    the same model share a fit, and fits run concurrently.  Returns
     ``(reg_param, elastic_net_param, term, coefficient)``.
     """
     train = _train_test(spark, root)[0]
     prep = numeric_preparation(train, REGRESS_FEATURES, scale=False)
     data = prep.transform(train).select("features", "target").persist()
+    points = grid(reg_param=PENALTIES, elastic_net_param=PENALTIES)
+    distinct = list(dict.fromkeys(tuple(sorted(_linear_l1(p).items())) for p in points))
+
+    def fit(key: tuple) -> tuple[tuple, list[tuple[str, float]]]:
+        q = dict(key)
+        m = linear_regressor(q["reg_param"], q["elastic_net_param"]).fit(data)
+        return key, [("intercept", float(m.intercept))] + [
+            (c, float(v)) for c, v in zip(REGRESS_FEATURES, m.coefficients.toArray())]
+
     try:
-        rows = []
-        for p in grid(reg_param=PENALTIES, elastic_net_param=PENALTIES):
-            m = linear_regressor(p["reg_param"], _linear_l1(p)["elastic_net_param"]).fit(data)
-            rows.append((p["reg_param"], p["elastic_net_param"], "intercept", float(m.intercept)))
-            rows += [(p["reg_param"], p["elastic_net_param"], c, float(v))
-                     for c, v in zip(REGRESS_FEATURES, m.coefficients.toArray())]
+        with ThreadPoolExecutor(default_parallelism(spark)) as pool:
+            fitted = dict(pool.map(fit, distinct))
     finally:
         data.unpersist()
+    rows = [(p["reg_param"], p["elastic_net_param"], term, value)
+            for p in points for term, value in fitted[tuple(sorted(_linear_l1(p).items()))]]
     return spark.createDataFrame(
         rows, "reg_param double, elastic_net_param double, term string, coefficient double")
 
