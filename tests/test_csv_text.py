@@ -1,4 +1,7 @@
-"""Parsing and validation of raw CSV lines, on small rows built here."""
+"""Parsing and validation of raw CSV lines, on small rows built here.
+
+Every line, id and file name below is made up for the test.
+"""
 
 from __future__ import annotations
 
