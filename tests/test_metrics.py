@@ -107,3 +107,28 @@ def test_names_follow_first_id(spark):
     assert dict((r["c0"], r["output"]) for r in named.collect()) == {"a": "a", "c": "a", "b": "b", "d": "b"}
     with pytest.raises(ValueError):
         C.name_by_first_id(df, "c0", "cluster", names=["x"])
+
+
+# Silhouette and within-cluster cost of a recorded k-means sweep over k = 2..26
+# on another numeric table; its best interior silhouette peak is k = 5.
+RECORDED_SWEEP = [
+    (2, 0.6940572525386035, 28185.10066417899), (3, 0.5572529662893303, 22008.574098344907),
+    (4, 0.5154036406408425, 19589.86468894736), (5, 0.536897605039987, 13473.549285828007),
+    (6, 0.45862879712123383, 17791.69495852098), (7, 0.44294578890199726, 11272.871057488925),
+    (8, 0.4700434549925121, 9594.651247561376), (9, 0.48104040376786145, 9795.01234180191),
+    (10, 0.43899273873641287, 8758.982152012879), (11, 0.48356969581835235, 8037.954395677206),
+    (12, 0.45321197963830084, 7208.48416135576), (13, 0.4465922987243851, 6893.509580242627),
+    (14, 0.43677026205635366, 7494.33415775696), (15, 0.42118423144421957, 7077.149179877458),
+    (16, 0.4409772319229304, 5890.40624931232), (17, 0.4283320167722974, 5697.454372608206),
+    (18, 0.4271385997735033, 5558.662488094609), (19, 0.43170236862463723, 5235.802158830529),
+    (20, 0.4253866114981317, 5115.76280587939), (21, 0.4183847107105289, 4884.837024650021),
+    (22, 0.4092837781562356, 4818.097487233052), (23, 0.4149247968725953, 4548.250816931673),
+    (24, 0.3981139093903715, 4778.18214365885), (25, 0.39830519047512547, 4336.53584985353),
+    (26, 0.40072040067884984, 4250.514566821123),
+]
+
+
+def test_choose_k_on_recorded_sweep(spark):
+    df = spark.createDataFrame(RECORDED_SWEEP, "k int, silhouette double, wssse double")
+    assert C.choose_k(df).first()["k"] == 5
+    assert C.choose_k(df, "max").first()["k"] == 2
