@@ -133,7 +133,7 @@ def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: i
     ``(k, silhouette, wssse)``.
     """
     spark = df.sparkSession
-    parallelism = parallelism or default_parallelism(spark)
+    parallelism = parallelism or min(32, max(default_parallelism(spark), len(ks)))
     assembler = _assembler(feature_cols)
     vectors = assembler.transform(df.select(*feature_cols)).persist()
     evaluator = ClusteringEvaluator(featuresCol=_VECTOR, predictionCol="prediction", metricName="silhouette",

@@ -9,6 +9,8 @@ assign rows without refitting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from tessera.operators import clustering as C
 from tessera.operators import features as feat
 from tessera.operators.prepare import answers as project_answers
+from tessera.operators.selection import default_parallelism
 from tessera.plans import store
 from tessera.plans.inputs import clean_points, new_run_folder
 from tessera.sources.csv_io import read_csv, write_csv
@@ -90,11 +93,14 @@ def _sweep_with_models(spark: SparkSession, root: str) -> DataFrame:
     points = scaled_points(spark, root).select("c0", *SCALED)
     models, table = C.sweep(points, SCALED, SWEEP_KS)
     folder = new_run_folder(spark, "kmeans_sweep")
-    rows = []
-    for r in table.collect():
+
+    def save(r) -> tuple:
         path = f"{folder}/k{r['k']}"
         models[r["k"]].write().save(path)
-        rows.append((r["k"], r["silhouette"], r["wssse"], C.centres_of(models[r["k"]]), path))
+        return r["k"], r["silhouette"], r["wssse"], C.centres_of(models[r["k"]]), path
+
+    with ThreadPoolExecutor(default_parallelism(spark)) as pool:
+        rows = list(pool.map(save, table.collect()))
     return spark.createDataFrame(rows, _SWEEP_SCHEMA)
 
 
