@@ -229,6 +229,21 @@ def compare_models_reg(spark: SparkSession, root: str) -> DataFrame:
     return leaderboard(spark, root)
 
 
+def feature_importances_reg(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature drives the tuned tree ensembles: ``(family, feature, importance)``.
+
+    Each ensemble is refit at its best grid point on the training split;
+    importances are MLlib's impurity-based ones, normalized to sum to 1 per
+    family.  A feature no tree splits on gets 0.
+    """
+    train = _train_test(spark, root)[0]
+    rows = []
+    for family in ("forest", "gbt"):
+        importances = tuned_model(spark, root, family, train).stages[-1].featureImportances.toArray()
+        rows += [(family, c, float(v)) for c, v in zip(REGRESS_FEATURES, importances)]
+    return spark.createDataFrame(rows, "family string, feature string, importance double")
+
+
 def chosen_family(spark: SparkSession, root: str) -> str:
     """The family with the lowest mean cross-validated RMSE (ties alphabetical)."""
     best = [(round(best_params(spark, root, f).collect()[0]["mean_rmse"], 9), f) for f in FAMILIES]

@@ -56,3 +56,11 @@ def test_kmeans_recovers_structure(spark, sf001):
     letters = clustering.cluster_letters(spark, sf001).toPandas()
     first = letters.sort_values("c0").iloc[0]
     assert first["output"] == "a" and set(letters["output"]) == set("abcde")
+
+
+def test_feature_importances_are_shares(spark, sf0001):
+    got = regression.feature_importances_reg(spark, sf0001).toPandas()
+    assert set(got["family"]) == {"forest", "gbt"} and len(got) == 14
+    assert (got["importance"] >= 0).all()
+    for _, part in got.groupby("family"):
+        assert part["importance"].sum() == pytest.approx(1.0)
