@@ -156,15 +156,17 @@ def name_rows(rows: DataFrame, scaling: dict[str, tuple[float, float]], model: P
 def cluster_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The clustering job: clean, scale, sweep k, choose, name and write.
 
-    Reads the clean rows under the declared schema, keeps the sweep table
-    ``(k, silhouette, wssse)``, names every clean row's nearest centre of the
-    chosen model and writes ``c0, output`` as header-less CSV into a new folder (an
-    existing folder is refused).  Returns the answers read back from that folder.
+    Reads the clean rows under the declared schema, names every clean row's
+    nearest centre of the chosen model and writes ``c0, output`` as header-less
+    CSV into a new folder (an existing folder is refused), with the sweep table
+    ``(k, silhouette, wssse)`` beside it in ``<folder>_sweep``.  Returns the
+    answers read back from that folder.
     """
     scaling, model, names = cluster_model(spark, root)
     answers = project_answers(name_rows(clean_points(spark, root), scaling, model, names), "c0", "output")
     path = out_path or new_run_folder(spark, "cluster_table")
     write_csv(answers, path)
+    kmeans_sweep_num(spark, root).write.mode("errorifexists").parquet(f"{path}_sweep")
     return read_csv(spark, path, ANSWER_SCHEMA)
 
 

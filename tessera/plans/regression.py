@@ -245,8 +245,9 @@ def feature_importances_reg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chosen_family(spark: SparkSession, root: str) -> str:
-    """The family with the lowest mean cross-validated RMSE (ties alphabetical)."""
-    best = [(round(best_params(spark, root, f).collect()[0]["mean_rmse"], 9), f) for f in FAMILIES]
+    """The family with the lowest mean cross-validated RMSE (equal to 9 significant
+    digits: alphabetical)."""
+    best = [(float(f"{best_params(spark, root, f).collect()[0]['mean_rmse']:.8e}"), f) for f in FAMILIES]
     return min(best)[1]
 
 
@@ -272,6 +273,8 @@ def regress_table(spark: SparkSession, root: str, out_path: str | None = None) -
     model = regressor_model(spark, root)
     path = out_path or new_run_folder(spark, "regress_table")
     leaderboard(spark, root).write.mode("errorifexists").parquet(f"{path}_leaderboard")
+    for family in FAMILIES:
+        family_scores(spark, root, family).write.mode("errorifexists").parquet(f"{path}_grid_{family}")
     answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
     write_csv(answers, path)
     return read_csv(spark, path, ANSWER_SCHEMA)
