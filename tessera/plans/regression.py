@@ -264,19 +264,21 @@ def regress_table(spark: SparkSession, root: str, out_path: str | None = None) -
     """The regression job: clean, tune three families, score and write the answers.
 
     Reads both inputs under their declared schemas, drops incomplete rows before
-    training and before scoring, tunes each family by 5-fold RMSE, saves the
-    held-out RMSE of each tuned family beside the answers, predicts every complete
-    scoring row with the chosen model and writes ``c0, prediction`` as header-less
-    CSV into a new folder (an existing folder is refused).  Returns the answers as
-    read back from that folder.
+    training and before scoring, tunes each family by 5-fold RMSE, predicts every
+    complete scoring row with the chosen model and writes ``c0, prediction`` as
+    header-less CSV into a new folder (an existing folder is refused).  Beside the
+    answers it writes the held-out RMSE of each tuned family
+    (``<folder>_leaderboard``) and each family's grid scores
+    (``<folder>_grid_<family>``).  Returns the answers as read back from that
+    folder.
     """
     model = regressor_model(spark, root)
     path = out_path or new_run_folder(spark, "regress_table")
+    answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
+    write_csv(answers, path)
     leaderboard(spark, root).write.mode("errorifexists").parquet(f"{path}_leaderboard")
     for family in FAMILIES:
         family_scores(spark, root, family).write.mode("errorifexists").parquet(f"{path}_grid_{family}")
-    answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
-    write_csv(answers, path)
     return read_csv(spark, path, ANSWER_SCHEMA)
 
 
