@@ -46,9 +46,13 @@ def scaled_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_k5(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel]:
-    """Standardized clean rows and the five-centre model fitted on them."""
+    """Standardized clean rows and the five-centre model fitted on them.
+
+    The model is saved once per dataset, so the centres, the assignment, its
+    measures and its letters all come from the same fit.
+    """
     points = scaled_points(spark, root)
-    return points, C.fit_kmeans(points, SCALED, FIT_K)
+    return points, store.model(spark, root, "kmeans_k5", lambda: C.fit_kmeans(points, SCALED, FIT_K))
 
 
 def kmeans_fit_num(spark: SparkSession, root: str) -> DataFrame:
