@@ -64,3 +64,22 @@ def test_feature_importances_are_shares(spark, sf0001):
     assert (got["importance"] >= 0).all()
     for _, part in got.groupby("family"):
         assert part["importance"].sum() == pytest.approx(1.0)
+
+
+def test_regression_job_and_rescoring(spark, sf0001, scratch):
+    out = f"{scratch}/estimates"
+    answers = regression.regress_table(spark, sf0001, out_path=out)
+    scoring_rows = spark.read.parquet(f"{sf0001}/reg_score.parquet").dropna()
+    assert answers.count() == scoring_rows.count()
+    board = {r["family"]: r["rank"] for r in spark.read.parquet(f"{out}_leaderboard").collect()}
+    assert set(board) == {"forest", "gbt", "linear"} and sorted(board.values()) == [1, 2, 3]
+    model = regression.regressor_model(spark, sf0001)
+    held_out = regression._train_test(spark, sf0001)[1]
+    pred = model.transform(held_out).select("target", "prediction").toPandas()
+    assert (pred["prediction"] - pred["target"]).abs().median() <= 150
+    # Ids repeat, so rows are matched as sorted (id, prediction) pairs.
+    again = sorted(map(tuple, regression.rescore_with_saved_model(spark, sf0001).collect()))
+    first = sorted(map(tuple, answers.collect()))
+    assert len(again) == len(first)
+    for (id_a, p_a), (id_b, p_b) in zip(first, again):
+        assert id_a == id_b and p_a == pytest.approx(p_b, rel=1e-9)
