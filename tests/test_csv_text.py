@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from tessera.sources import drops as D
 from tessera.streaming.drops_stream import DROPS_SCHEMA
 
@@ -89,4 +87,3 @@ def test_business_day(spark):
     got = [r[0] for r in df.select(D.business_day()).collect()]
     assert got == [None, datetime.date(2026, 1, 31), None]
     assert df.select(D.feed_of()).first()[0] == "a"
-    assert F is not None
