@@ -87,3 +87,35 @@ def test_business_day(spark):
     got = [r[0] for r in df.select(D.business_day()).collect()]
     assert got == [None, datetime.date(2026, 1, 31), None]
     assert df.select(D.feed_of()).first()[0] == "a"
+
+
+def _split_left_to_right(line: str) -> list[str]:
+    """Plain Python statement of the field rule, for comparison."""
+    fields, current, inside = [], [], False
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+            current.append(ch)
+        elif ch == "," and not inside:
+            fields.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    fields.append("".join(current))
+    return [f[1:-1] if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in fields]
+
+
+def test_split_matches_left_to_right_rule(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tessera.functions.csv_text import split_fields
+
+    rng = random.Random(11)
+    # Random made-up lines over a small alphabet rich in commas and quotes.
+    lines = ["".join(rng.choice('ab,," ') for _ in range(rng.randint(0, 24))) for _ in range(400)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r["i"]: list(r["f"]) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, s in enumerate(lines):
+        assert got[i] == _split_left_to_right(s), s
