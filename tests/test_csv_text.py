@@ -6,6 +6,8 @@ Every line, id and file name below is made up for the test.
 from __future__ import annotations
 
 import datetime
+import math
+import re
 
 from tessera.sources import drops as D
 from tessera.streaming.drops_stream import DROPS_SCHEMA
@@ -119,3 +121,49 @@ def test_split_matches_left_to_right_rule(spark):
     got = {r["i"]: list(r["f"]) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
     for i, s in enumerate(lines):
         assert got[i] == _split_left_to_right(s), s
+
+
+def _int_rule(s: str):
+    t = s.strip(" ")
+    if re.fullmatch(r"[+-]?[0-9]+", t) and -(2 ** 31) <= int(t) < 2 ** 31:
+        return int(t)
+    return None
+
+
+def _double_rule(s: str):
+    t = s.strip(" ")
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    if re.fullmatch(r"[+-]?NaN", t):
+        return float("nan")
+    if re.fullmatch(r"\+?Inf(inity)?", t):
+        return float("inf")
+    if re.fullmatch(r"-Inf(inity)?", t):
+        return float("-inf")
+    return None
+
+
+def test_number_rules_match_plain_python(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tessera.functions.csv_text import parse_double, parse_int
+
+    rng = random.Random(5)
+    pieces = ["1", "0", "42", "9", ".", "e", "E", "+", "-", " ", "NaN", "Inf", "inity", "x", "2147483648", "1e400"]
+    # Random made-up field texts built from number-like pieces.
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(600)]
+    texts += ["2147483647", "-2147483648", "2147483648", " 42 ", "12.5", "-0", "1e-400", "+.5", "5."]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, t string")
+    rows = df.select("i", parse_int(F.col("t")).alias("n"), parse_double(F.col("t")).alias("d")).collect()
+    for r in rows:
+        text = texts[r["i"]]
+        assert r["n"] == _int_rule(text), text
+        want = _double_rule(text)
+        if want is None or r["d"] is None:
+            assert r["d"] is None and want is None, text
+        elif math.isnan(want):
+            assert math.isnan(r["d"]), text
+        else:
+            assert r["d"] == want, text
