@@ -39,9 +39,9 @@ def interleaved_shards(rows: DataFrame, n_shards: int, source: str = "source", s
             .withColumn("_all", F.lit(0)))
     work = number_rows(work, ["_all"], F.floor(F.col("_place") * (1 << BUCKET_BITS)),
                        [F.col("_place"), F.col("_hash"), F.col("_key")], "_position")
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))  # one row
-    shard = F.expr(f"_position * {n_shards} div _total")
-    first = F.expr(f"(shard * _total + {n_shards - 1}) div {n_shards}")  # first position of the shard
-    return (work.join(F.broadcast(total)).withColumn("shard", shard)
+    total = rows.count()
+    shard = F.expr(f"_position * {n_shards} div {max(1, total)}L")
+    first = F.expr(f"(shard * {total}L + {n_shards - 1}) div {n_shards}")  # first position of the shard
+    return (work.withColumn("shard", shard)
             .select("_row.*", F.col("shard").cast("int").alias("shard"),
                     (F.col("_position") - first).alias("slot")))
