@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.numbering import number_rows
+from tessera.operators.numbering import number_rows
 
 HALF = 64  # a fingerprint is two 64-bit numbers, ``high`` and ``low``
 BLANKS = r"[\x20\x09-\x0D]+"

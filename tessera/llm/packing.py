@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.numbering import number_rows
+from tessera.operators.numbering import number_rows
 from tessera.llm.pieces import PieceTable
 from tessera.llm.texts import text_slices
 

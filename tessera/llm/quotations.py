@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.numbering import number_rows
+from tessera.operators.numbering import number_rows
 
 MARKS = r"^(?:[ \t]*>)+"
 # Lines like "On Monday, A wrote:" introduce a quotation; they are dropped before one.
