@@ -20,9 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
 
-# Stand-in for a comma inside a quoted field while the line is split on the
-# remaining commas (a private-use code point that does not occur in text data).
-_HIDDEN_COMMA = "\ue000"
+# While a line is split on its other commas, one inside a quoted field is written
+# as mark and 1, and a mark of the text itself as mark and 0.
+_MARK = "\ue000"
+_OWN_MARK, _HIDDEN_COMMA = _MARK + "0", _MARK + "1"
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -35,7 +36,7 @@ DOUBLE_TEXT_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Na
 
 def clean_line(line: Column) -> Column:
     """Drop one leading U+FEFF and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def is_blank(cleaned: Column) -> Column:
@@ -51,18 +52,19 @@ def split_fields(cleaned: Column) -> Column:
     quoted run; its commas are hidden, the line is split on the rest, and the
     hidden commas are put back.
     """
-    pieces = F.split(cleaned, '"', -1)
+    pieces = F.split(F.replace(cleaned, F.lit(_MARK), F.lit(_OWN_MARK)), '"', -1)
     hidden = F.transform(
         pieces,
         lambda s, i: F.when(i % 2 == 1, F.replace(s, F.lit(","), F.lit(_HIDDEN_COMMA))).otherwise(s),
     )
     raw = F.split(F.array_join(hidden, '"'), ",", -1)
-    quoted = F.transform(
-        raw,
-        lambda f: F.regexp_replace(
-            F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), r'^"(.*)"$', "$1"
-        ),
-    )
+
+    def unwrapped(f: Column) -> Column:
+        f = F.replace(F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), F.lit(_OWN_MARK), F.lit(_MARK))
+        wrapped = (F.length(f) > 1) & f.startswith('"') & f.endswith('"')
+        return F.when(wrapped, F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f)
+
+    quoted = F.transform(raw, unwrapped)
     # Most lines hold no quote at all: a plain split gives the same fields.
     return F.when(F.instr(cleaned, '"') == 0, F.split(cleaned, ",", -1)).otherwise(quoted)
 

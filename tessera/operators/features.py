@@ -9,13 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary accepted for one categorical column.  Vocabularies are held
-# on the driver and in every task that encodes rows, so an id-like column must be
-# rejected before encoding rather than fitted.
-MAX_VOCABULARY = 200_000
+from tessera.operators.numbering import number_rows
 
 
 def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -29,33 +26,21 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(*cols).unpivot([], list(cols), "column_name", "value")
     counts = (long.filter(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.select("column_name", "value",
-                         (F.row_number().over(order) - 1).cast("int").alias("idx"),
-                         F.col("count").cast("long"))
+    # Rare values are many: they are numbered in buckets by their first letters.
+    counts = number_rows(counts, ["column_name"], F.struct(-F.col("count"), F.substring("value", 1, 4)),
+                         [F.desc("count"), F.asc("value")], "idx")
+    return counts.select("column_name", "value", F.col("idx").cast("int"), F.col("count").cast("long"))
 
 
-def collect_labels(vocab: DataFrame, cols: Sequence[str],
-                   max_vocabulary: int = MAX_VOCABULARY) -> list[list[str]]:
+def collect_labels(vocab: DataFrame, cols: Sequence[str]) -> list[list[str]]:
     """Labels of each column in index order, for building an indexer model.
 
-    Refuses a column whose vocabulary exceeds ``max_vocabulary``: such a column is
-    id-like and must not be one-hot encoded.  The vocabulary is computed once
-    (persisted while its size is checked and it is collected).
+    The vocabulary is part of the fitted model, so it has to fit into the driver.
     """
-    vocab = vocab.select("column_name", "value", "idx").persist()
-    try:
-        sizes = {r["column_name"]: r["n"] for r in
-                 vocab.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        too_big = {c: n for c, n in sizes.items() if n > max_vocabulary}
-        if too_big:
-            raise ValueError(f"columns too id-like to encode (distinct values): {too_big}")
-        rows = vocab.collect()
-    finally:
-        vocab.unpersist()
-    labels: dict[str, list[str]] = {c: [None] * sizes.get(c, 0) for c in cols}
-    for r in rows:
-        labels[r["column_name"]][r["idx"]] = r["value"]
+    found = vocab.select("column_name", "value", "idx").toArrow().sort_by("idx")
+    labels: dict[str, list[str]] = {c: [] for c in cols}
+    for name, value in zip(found.column("column_name").to_pylist(), found.column("value").to_pylist()):
+        labels[name].append(value)
     return [labels[c] for c in cols]
 
 

@@ -22,7 +22,7 @@ from tessera.operators.prepare import answers as project_answers
 from tessera.operators.selection import default_parallelism
 from tessera.plans import store
 from tessera.plans.inputs import clean_points, new_run_folder
-from tessera.sources.csv_io import read_csv, write_csv
+from tessera.sources.csv_io import read_answers, write_csv
 from tessera.sources.tables import CLUSTER_FEATURES, NUM_COLUMNS
 
 SWEEP_KS = list(range(2, 27))
@@ -52,7 +52,8 @@ def _fit_k5(spark: SparkSession, root: str) -> tuple[DataFrame, PipelineModel]:
     measures and its letters all come from the same fit.
     """
     points = scaled_points(spark, root)
-    return points, store.model(spark, root, "kmeans_k5", lambda: C.fit_kmeans(points, SCALED, FIT_K))
+    return points, store.model(
+        spark, root, "kmeans_k5", lambda: C.fit_kmeans(points, SCALED, FIT_K), ("num_points",), (SCALED, FIT_K))
 
 
 def kmeans_fit_num(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +112,8 @@ def _sweep_with_models(spark: SparkSession, root: str) -> DataFrame:
 def sweep_table(spark: SparkSession, root: str) -> DataFrame:
     """k = 2..26 with each model's silhouette, cost, centres and saved location
     (computed once per dataset)."""
-    return store.table(spark, root, "kmeans_sweep", lambda: _sweep_with_models(spark, root))
+    return store.table(spark, root, "kmeans_sweep", lambda: _sweep_with_models(spark, root),
+                       ("num_points",), (SCALED, SWEEP_KS))
 
 
 def kmeans_sweep_num(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +124,11 @@ def choose_k_num(spark: SparkSession, root: str) -> DataFrame:
     return C.choose_k(kmeans_sweep_num(spark, root))
 
 
-def _chosen_model(spark: SparkSession, root: str) -> DataFrame:
+def _chosen_model(spark: SparkSession, root: str, sweep: DataFrame) -> DataFrame:
     """The chosen model as rows ``(kind, key, idx, value, name)``: the scaling, the
     saved model's location and the cluster names."""
     rows = clean_points(spark, root)
     scaling = _scaling(rows)
-    sweep = sweep_table(spark, root)
     k = C.choose_k(sweep.select("k", "silhouette", "wssse")).collect()[0]["k"]
     path = sweep.filter(F.col("k") == k).collect()[0]["model_path"]
     model = PipelineModel.load(path)
@@ -140,10 +141,18 @@ def _chosen_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "kind string, key string, idx int, value array<double>, name string")
 
 
-def cluster_model(spark: SparkSession, root: str) -> tuple[dict[str, tuple[float, float]], PipelineModel,
-                                                             dict[int, str]]:
-    """Scaling, fitted model and cluster names of the chosen model (loaded if saved)."""
-    rows = store.table(spark, root, "cluster_model", lambda: _chosen_model(spark, root)).collect()
+def cluster_path(spark: SparkSession, root: str, sweep: DataFrame | None = None) -> str:
+    """Where the chosen model is described; chosen first if there is none for these rows."""
+    return store.table_entry(
+        spark, root, "cluster_model",
+        lambda: _chosen_model(spark, root, sweep if sweep is not None else sweep_table(spark, root)),
+        ("num_points",), (SCALED, SWEEP_KS))
+
+
+def load_cluster_model(spark: SparkSession, path: str) -> tuple[dict[str, tuple[float, float]], PipelineModel,
+                                                                dict[int, str]]:
+    """Scaling, fitted model and cluster names of a saved choice."""
+    rows = spark.read.parquet(path).collect()
     scaling = {r["key"]: (r["value"][0], r["value"][1]) for r in rows if r["kind"] == "scale"}
     names = {r["idx"]: r["name"] for r in rows if r["kind"] == "name"}
     model = PipelineModel.load([r["key"] for r in rows if r["kind"] == "model"][0])
@@ -166,17 +175,19 @@ def cluster_table(spark: SparkSession, root: str, out_path: str | None = None) -
     ``(k, silhouette, wssse)`` beside it in ``<folder>_sweep``.  Returns the
     answers read back from that folder.
     """
-    scaling, model, names = cluster_model(spark, root)
+    store.refuse_existing(spark, out_path)
+    sweep = sweep_table(spark, root)
+    scaling, model, names = load_cluster_model(spark, cluster_path(spark, root, sweep))
     answers = project_answers(name_rows(clean_points(spark, root), scaling, model, names), "c0", "output")
     path = out_path or new_run_folder(spark, "cluster_table")
     write_csv(answers, path)
-    kmeans_sweep_num(spark, root).write.mode("errorifexists").parquet(f"{path}_sweep")
-    return read_csv(spark, path, ANSWER_SCHEMA)
+    sweep.select("k", "silhouette", "wssse").write.mode("errorifexists").parquet(f"{path}_sweep")
+    return read_answers(spark, path, ANSWER_SCHEMA)
 
 
 def cluster_profile_num(spark: SparkSession, root: str) -> DataFrame:
     """Size and raw means of c1..c7 of every named cluster."""
-    scaling, model, names = cluster_model(spark, root)
+    scaling, model, names = load_cluster_model(spark, cluster_path(spark, root))
     named = name_rows(clean_points(spark, root), scaling, model, names)
     return named.groupBy("output").agg(F.count(F.lit(1)).alias("rows"),
                                        *[F.avg(c).alias(f"mean_{c}") for c in NUM_COLUMNS])

@@ -7,12 +7,14 @@ and per-delivery reports are aggregations on their keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.plans.inputs import new_run_folder
 from tessera.sources import drops as D
-from tessera.sources.tables import FEEDS, read_table
+from tessera.sources.tables import FEED_SCHEMAS, FEEDS, read_table
 
 LEDGER_COLUMNS = ["file_name", "line_no", "landed_at", "feed", "status", "c0"]
 
@@ -78,6 +80,21 @@ def ingest_csv_drops(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{target}/ledger").select(*LEDGER_COLUMNS)
 
 
+def ingest_feed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The typed tables that the ingest writes, one row per line and declared column."""
+    folder, parts = new_run_folder(spark, "ingest"), []
+    ingest_csv_drops(spark, root, folder)
+    for feed in FEEDS:
+        rows, values = spark.read.parquet(f"{folder}/feeds/{feed}"), []
+        for field in FEED_SCHEMAS[feed].fields:
+            kind = field.dataType.simpleString()
+            values.append(F.struct(F.lit(field.name).alias("column_name"), *[
+                (F.col(field.name) if kind == t else F.lit(None).cast(t)).alias(name)
+                for name, t in (("text_value", "string"), ("int_value", "int"), ("double_value", "double"))]))
+        parts.append(rows.select(F.lit(feed).alias("feed"), "file_name", "line_no", F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Latest-delivery lines that fail validation, with the first reason found."""
     ledger = D.ledger(read_drops(spark, root))

@@ -7,12 +7,13 @@ no NaN in a floating column.  Clustering additionally refuses infinities
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.prepare import drop_incomplete, train_test, with_folds
+from tessera.operators.prepare import drop_incomplete, train_test
 from tessera.sources.tables import read_feed
 
 
@@ -29,14 +30,6 @@ def training_side(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return train_test(complete_rows(spark, root, feed))[0]
 
 
-def test_side(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return train_test(complete_rows(spark, root, feed))[1]
-
-
-def training_folds(spark: SparkSession, root: str, feed: str, k: int = 5) -> DataFrame:
-    return with_folds(training_side(spark, root, feed), k=k)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for saved models and intermediate tables.
 
@@ -48,7 +41,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         # A single-machine session: its own temporary folder is shared by every task.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))

@@ -24,7 +24,7 @@ from tessera.operators.selection import (best_point, cross_validate, default_par
                                          rmse_of, scores_frame)
 from tessera.plans import store
 from tessera.plans.inputs import complete_rows, new_run_folder
-from tessera.sources.csv_io import read_csv, write_csv
+from tessera.sources.csv_io import read_answers, write_csv
 from tessera.sources.tables import REGRESS_FEATURES
 
 TREE_DEPTHS = [3, 4, 5, 6, 7]
@@ -169,7 +169,8 @@ def cv_scores(train: DataFrame, family: str, parallelism: int | None = None) ->
 
 def family_scores(spark: SparkSession, root: str, family: str) -> DataFrame:
     return store.table(spark, root, f"cv_{family}",
-                       lambda: cv_scores(_train_test(spark, root)[0], family))
+                       lambda: cv_scores(_train_test(spark, root)[0], family), ("reg_train",),
+                       (REGRESS_FEATURES, _family_grid(family)[0]))
 
 
 def grid_search_cv_gbt(spark: SparkSession, root: str) -> DataFrame:
@@ -200,11 +201,25 @@ def best_params_linear(spark: SparkSession, root: str) -> DataFrame:
     return best_params(spark, root, "linear")
 
 
-def tuned_model(spark: SparkSession, root: str, family: str, train: DataFrame | None = None) -> PipelineModel:
+def _best(scores: DataFrame, family: str) -> dict:
+    return best_point(scores, "mean_rmse", _order_cols(family), larger_is_better=False).collect()[0].asDict()
+
+
+def tuned_model(spark: SparkSession, root: str, family: str, scores: DataFrame | None = None) -> PipelineModel:
     """A family refit at its best grid point on the training split."""
-    best = best_params(spark, root, family).collect()[0].asDict()
-    rows = train if train is not None else _train_test(spark, root)[0]
-    return _scaled_pipeline(rows, _estimator(family, best))
+    scores = scores if scores is not None else family_scores(spark, root, family)
+    return _scaled_pipeline(_train_test(spark, root)[0], _estimator(family, _best(scores, family)))
+
+
+def held_out_rmse(spark: SparkSession, root: str, models: dict[str, PipelineModel]) -> DataFrame:
+    """``family`` and ``test_rmse`` of each model on the held-out rows."""
+    test = _train_test(spark, root)[1].persist()
+    try:
+        rows = [(family, M.rmse(_predict(model, test, ["target"]), "prediction", "target").first()["rmse"])
+                for family, model in models.items()]
+    finally:
+        test.unpersist()
+    return spark.createDataFrame(rows, "family string, test_rmse double")
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -212,17 +227,7 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
     Reports only: the family that scores new rows is chosen by cross-validation.
     """
-    train, test = _train_test(spark, root)
-    test = test.persist()
-    try:
-        rows = []
-        for family in FAMILIES:
-            pred = _predict(tuned_model(spark, root, family, train), test, ["target"])
-            rows.append((family, M.rmse(pred, "prediction", "target").collect()[0]["rmse"]))
-    finally:
-        test.unpersist()
-    results = spark.createDataFrame(rows, "family string, test_rmse double")
-    return rank_families(results)
+    return rank_families(held_out_rmse(spark, root, {f: tuned_model(spark, root, f) for f in FAMILIES}))
 
 
 def compare_models_reg(spark: SparkSession, root: str) -> DataFrame:
@@ -236,55 +241,69 @@ def feature_importances_reg(spark: SparkSession, root: str) -> DataFrame:
     importances are MLlib's impurity-based ones, normalized to sum to 1 per
     family.  A feature no tree splits on gets 0.
     """
-    train = _train_test(spark, root)[0]
     rows = []
     for family in ("forest", "gbt"):
-        importances = tuned_model(spark, root, family, train).stages[-1].featureImportances.toArray()
+        importances = tuned_model(spark, root, family).stages[-1].featureImportances.toArray()
         rows += [(family, c, float(v)) for c, v in zip(REGRESS_FEATURES, importances)]
     return spark.createDataFrame(rows, "family string, feature string, importance double")
 
 
-def chosen_family(spark: SparkSession, root: str) -> str:
+def chosen_family(scores: dict[str, DataFrame]) -> str:
     """The family with the lowest mean cross-validated RMSE (equal to 9 significant
     digits: alphabetical)."""
-    best = [(float(f"{best_params(spark, root, f).collect()[0]['mean_rmse']:.8e}"), f) for f in FAMILIES]
-    return min(best)[1]
+    return min((float(f"{_best(table, family)['mean_rmse']:.8e}"), family) for family, table in scores.items())[1]
 
 
-def regressor_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The tuned regressor for a dataset: loaded if saved, else tuned and saved.
+def regressor_path(spark: SparkSession, root: str, scores: dict[str, DataFrame] | None = None) -> str:
+    """Where the tuned regressor is saved (scaler with training statistics, and model);
+    tuned first if there is none for these rows."""
+    def build() -> PipelineModel:
+        tables = scores or {f: family_scores(spark, root, f) for f in FAMILIES}
+        family = chosen_family(tables)
+        return tuned_model(spark, root, family, tables[family])
 
-    The pipeline holds the fitted scaler (training statistics) and the model.
-    """
-    return store.model(spark, root, "regress_table",
-                       lambda: tuned_model(spark, root, chosen_family(spark, root)))
+    return store.model_entry(spark, root, "regress_table", build, ("reg_train",),
+                             (REGRESS_FEATURES, [_family_grid(f)[0] for f in FAMILIES]))
 
 
 def regress_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The regression job: clean, tune three families, score and write the answers.
 
     Reads both inputs under their declared schemas, drops incomplete rows before
-    training and before scoring, tunes each family by 5-fold RMSE, predicts every
-    complete scoring row with the chosen model and writes ``c0, prediction`` as
-    header-less CSV into a new folder (an existing folder is refused).  Beside the
-    answers it writes the held-out RMSE of each tuned family
-    (``<folder>_leaderboard``) and each family's grid scores
-    (``<folder>_grid_<family>``).  Returns the answers as read back from that
-    folder.
+    training and before scoring, tunes each family once by 5-fold RMSE, predicts
+    every complete scoring row with the chosen model and writes ``c0, prediction``
+    as header-less CSV into a new folder (an existing folder is refused).  Beside
+    the answers it writes each family's cross-validated and held-out RMSE
+    (``<folder>_leaderboard``) and grid scores (``<folder>_grid_<family>``).
+    Returns the answers as read back from that folder.
     """
-    model = regressor_model(spark, root)
+    store.refuse_existing(spark, out_path)
+    scores = {family: family_scores(spark, root, family) for family in FAMILIES}
+    family = chosen_family(scores)
+    model = PipelineModel.load(regressor_path(spark, root, scores))
     path = out_path or new_run_folder(spark, "regress_table")
     answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
     write_csv(answers, path)
-    leaderboard(spark, root).write.mode("errorifexists").parquet(f"{path}_leaderboard")
-    for family in FAMILIES:
-        family_scores(spark, root, family).write.mode("errorifexists").parquet(f"{path}_grid_{family}")
-    return read_csv(spark, path, ANSWER_SCHEMA)
+    models = {f: model if f == family else tuned_model(spark, root, f, scores[f]) for f in FAMILIES}
+    means = spark.createDataFrame([(f, _best(scores[f], f)["mean_rmse"], f == family) for f in FAMILIES],
+                                  "family string, mean_rmse double, chosen boolean")
+    (means.join(held_out_rmse(spark, root, models), "family").select("family", "mean_rmse", "test_rmse", "chosen")
+     .write.mode("errorifexists").parquet(f"{path}_leaderboard"))
+    for name, table in scores.items():
+        table.write.mode("errorifexists").parquet(f"{path}_grid_{name}")
+    return read_answers(spark, path, ANSWER_SCHEMA)
+
+
+def regress_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the tuned families and which one answered, as the regression job writes them."""
+    path = new_run_folder(spark, "regress_table")
+    regress_table(spark, root, path)
+    return spark.read.parquet(f"{path}_leaderboard")
 
 
 def rescore_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Score the scoring table with the saved scaler and model, refitting nothing."""
-    model = regressor_model(spark, root)  # loaded from the saved folder
+    model = PipelineModel.load(regressor_path(spark, root))
     return _predict(model, complete_rows(spark, root, "reg_score"), ["c0"])
 
 
@@ -297,4 +316,4 @@ def write_answers_csv(spark: SparkSession, root: str) -> DataFrame:
     answers = complete_rows(spark, root, "reg_score").select("c0", F.col("c1").cast("double").alias("prediction"))
     path = new_run_folder(spark, "answers")
     write_csv(answers, path)
-    return read_csv(spark, path, ANSWER_SCHEMA)
+    return read_answers(spark, path, ANSWER_SCHEMA)

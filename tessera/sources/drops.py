@@ -29,7 +29,7 @@ def feed_of(file_name: Column | str = "file_name") -> Column:
 def business_day(file_name: Column | str = "file_name") -> Column:
     """The ``YYYY-MM-DD`` between the first and second slash, as a DATE (null if invalid)."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    text = F.split(c, "/", -1).getItem(1)
+    text = F.get(F.split(c, "/", -1), 1)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -73,9 +73,8 @@ def with_validation(drops: DataFrame) -> DataFrame:
     """Append ``feed``, ``status`` (blank/header/ok/bad), ``reason`` (bad lines
     only), the split ``fields`` and ``c0`` (first field of an ok line).
 
-    Each step is its own projection over the previous one, and each derived
-    column is used more than once, so the optimizer keeps them as separate
-    evaluations: the line is split once and every field is tested once.
+    The finished row passes through a generator, so that a filter on it is not
+    pushed below and every line is parsed once whatever the caller filters on.
     """
     cleaned = T.clean_line(F.col("line"))
     out = drops.withColumns({"feed": feed_of(), "__line": cleaned})
@@ -98,7 +97,8 @@ def with_validation(drops: DataFrame) -> DataFrame:
         "reason": F.when(F.col("status") == F.lit("bad"), F.col("__reason")),
         "c0": F.when(F.col("status") == F.lit("ok"), F.get(F.col("fields"), 0)),
     })
-    return out.drop("__line", "__reason")
+    out = out.drop("__line", "__reason")
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def latest_delivery(drops: DataFrame) -> DataFrame:

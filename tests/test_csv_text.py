@@ -9,6 +9,9 @@ import datetime
 import math
 import re
 
+from pyspark.sql import functions as F
+
+from tessera.functions import csv_text
 from tessera.sources import drops as D
 from tessera.streaming.drops_stream import DROPS_SCHEMA
 
@@ -167,3 +170,11 @@ def test_number_rules_match_plain_python(spark):
             assert math.isnan(r["d"]), text
         else:
             assert r["d"] == want, text
+
+
+def test_split_keeps_unusual_text(spark):
+    # Made-up lines: two carriage returns, a private-use mark, and a line separator inside quotes.
+    lines = ["a,b\r\r", '"x,\ue000",\ue0001', '"p\u2028q",r', '"",""""']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").orderBy("i")
+    found = [r[0] for r in rows.select(csv_text.split_fields(csv_text.clean_line(F.col("t")))).collect()]
+    assert found == [["a", "b\r"], ["x,\ue000", "\ue0001"], ["p\u2028q", "r"], ["", '""']]

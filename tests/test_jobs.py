@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import classification, clustering
+from tessera.plans import classification, clustering, regression
 from tessera.plans.inputs import clean_points, complete_rows
 
 
@@ -30,9 +30,57 @@ def test_classify_job(spark, sf0001, scratch):
     assert answers.count() == complete_rows(spark, sf0001, "cat_score").count()
     assert {r[0] for r in answers.select("prediction").distinct().collect()} <= {0.0, 1.0}
     assert spark.read.parquet(f"{out}_grid").count() == 15
+    report = spark.read.parquet(f"{out}_report").orderBy("label").collect()
+    assert [r["label"] for r in report] == [0, 1] and report[0]["auc"] == report[1]["auc"] > 0.8
     before = sorted(map(tuple, answers.collect()))
     with pytest.raises(Exception):
         classification.classify_table(spark, sf0001, out_path=out)
     # The refused run left the finished answers unchanged.
-    from tessera.sources.csv_io import read_csv
-    assert sorted(map(tuple, read_csv(spark, out, classification.ANSWER_SCHEMA).collect())) == before
+    from tessera.sources.csv_io import read_answers
+    assert sorted(map(tuple, read_answers(spark, out, classification.ANSWER_SCHEMA).collect())) == before
+
+
+def test_jobs_tune_once_without_reuse(spark, sf0001, scratch, monkeypatch):
+    calls = []
+
+    def counted(module, name):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, **k: calls.append(name) or original(*a, **k))
+
+    counted(clustering, "_sweep_with_models")
+    counted(classification, "tree_cv_scores")
+    spark.conf.set("tessera.reuse", "false")
+    try:
+        clustering.cluster_table(spark, sf0001)
+        classification.classify_table(spark, sf0001)
+    finally:
+        spark.conf.unset("tessera.reuse")
+    assert sorted(calls) == ["_sweep_with_models", "tree_cv_scores"]
+
+
+def test_existing_folder_is_refused_before_tuning(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(regression, "cv_scores", None)  # a call would fail otherwise
+    with pytest.raises(FileExistsError):
+        regression.regress_table(spark, sf0001, out_path=scratch)
+
+
+def test_regression_tunes_each_family_once(spark, sf0001, scratch, monkeypatch):
+    # Made-up grid scores stand in for the long search.
+    calls = []
+
+    def scores(train, family, parallelism=None):
+        calls.append(family)
+        points, fields = regression._family_grid(family)
+        names = [f.name for f in fields]
+        rows = [(*[p[n] for n in names], float(i + len(family))) for i, p in enumerate(points)]
+        return spark.createDataFrame(rows, [*names, "mean_rmse"])
+
+    monkeypatch.setattr(regression, "cv_scores", scores)
+    spark.conf.set("tessera.reuse", "false")
+    try:
+        answers = regression.regress_table(spark, sf0001, out_path=f"{scratch}/out")
+    finally:
+        spark.conf.unset("tessera.reuse")
+    assert sorted(calls) == ["forest", "gbt", "linear"]
+    board = {r["family"]: r for r in spark.read.parquet(f"{scratch}/out_leaderboard").collect()}
+    assert answers.count() and [f for f, r in board.items() if r["chosen"]] == ["gbt"]

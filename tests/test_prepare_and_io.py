@@ -65,3 +65,20 @@ def test_read_csv_declared_schema(spark, scratch):
     got = {r["c0"]: r for r in df.collect()}
     assert got["r1"]["c7"] == 7 and got["r2"]["c1"] is None and got["r3"]["c2"] is None
     assert drop_incomplete(df).count() == 1
+
+
+def test_answers_survive_unusual_ids(spark, scratch):
+    # Ids made up for the test.
+    from tessera.sources.csv_io import read_answers, write_csv
+    ids = [" lead", "trail ", "two\nlines", 'a "quote"', "a,b", "", None, "NaN", "\\"]
+    rows = spark.createDataFrame([(v, float(i)) for i, v in enumerate(ids)], "c0 string, prediction double")
+    write_csv(rows, f"{scratch}/out")
+    back = read_answers(spark, f"{scratch}/out", rows.schema).orderBy("prediction").collect()
+    assert [r["c0"] for r in back] == ids
+
+
+def test_vocabulary_has_no_size_limit(spark):
+    from tessera.operators.features import collect_labels, fit_vocabulary
+    rows = spark.range(250_000).selectExpr("concat('v', id) AS c").unionByName(spark.sql("SELECT 'v7' AS c"))
+    labels = collect_labels(fit_vocabulary(rows, ["c"]), ["c"])[0]
+    assert len(labels) == 250_000 and labels[0] == "v7" and labels[1:] == sorted(labels[1:])
