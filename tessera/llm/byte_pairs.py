@@ -82,10 +82,11 @@ def stitch(chunks: list[tuple[int, str]], pre_tokenize: Callable[[str], list[str
     for (next_start, next_text), next_found in zip(chunks[1:], bounds[1:]):
         end = start + len(text)
         sure = found[(found >= next_start) & (found <= end - LOOK_AHEAD)]
-        common = sure[np.isin(sure, next_found)]
-        if len(common):
+        # White space at the end of a stretch would be split differently without what follows it.
+        common = [p for p in sure[np.isin(sure, next_found)].tolist() if not text[p - 1 - start].isspace()]
+        if common:
             yield text[begin - start:common[0] - start]
-            begin, start, text, found = int(common[0]), next_start, next_text, next_found
+            begin, start, text, found = common[0], next_start, next_text, next_found
         else:
             text = text[begin - start:] + next_text[end - next_start:]
             start = begin
