@@ -10,9 +10,10 @@ never sees the pieces.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tessera.llm.pieces import PieceTable
 from tessera.llm.texts import text_slices
 
 WINDOW = 2048
+PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -95,12 +97,43 @@ def plan_windows(pieces_by_length: dict[int, int], window: int = WINDOW) -> list
     return plan
 
 
+def word_encoder(tokenizer) -> Callable[[list[str]], Iterator[Sequence[int]]]:
+    """Encodes many words at once.
+
+    Letters and the marks after them are separate pre-tokens, whose last token
+    carries the word-end sign.  So the distinct ones are encoded as one text and
+    cut at those signs, several times faster than word by word.  All other words
+    are encoded alone.
+    """
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, number in tokenizer.get_vocab().items():
+        ends[number] = token.endswith("</w>")
+
+    def encode(words: list[str]) -> Iterator[Sequence[int]]:
+        split = [m.groups() if (m := PLAIN_WORD.fullmatch(w)) and m[1].isalpha() and m[1].lower().isalpha() else None
+                 for w in words]
+        parts = list(dict.fromkeys(part for pair in split if pair for part in pair if part))
+        found: dict[str, list[int]] = {"": []}
+        if parts:
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids)
+            cuts = [0, *(np.flatnonzero(ends[ids]) + 1).tolist()]
+            if len(cuts) != len(parts) + 1:
+                raise ValueError("this tokenizer does not end every word with its sign")
+            ids = ids.tolist()
+            found |= {part: ids[a:b] for part, a, b in zip(parts, cuts, cuts[1:])}
+        alone = iter(tokenizer.encode_batch_fast([w for w, pair in zip(words, split) if not pair], add_special_tokens=False))
+        return (found[pair[0]] + found[pair[1]] if pair else next(alone).ids for pair in split)
+
+    return encode
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, text: str = "text",
                   doc_id: str = "doc_id") -> DataFrame:
     """Pieces of at most ``window`` tokens: ``start`` and ``length`` in the document's ids, their
     CRC-32 as little-endian unsigned 32-bit numbers, and the document's number of ids.
 
-    The tokenizer must drop white space, as then every word is encoded by itself.
+    The tokenizer must drop white space, as then every word is encoded by itself,
+    and mark word ends with ``</w>``.
     """
     id_field = docs.schema[doc_id].dataType.simpleString()
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -110,9 +143,9 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(shared.value)
-        table = PieceTable(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+        table = PieceTable(word_encoder(tokenizer))
         for batch in batches:
-            for part in text_slices(batch, "_text"):
+            for part in text_slices(batch, "_text", 8 << 20):
                 words = pc.ascii_split_whitespace(part.column("_text"))
                 ends = words.offsets.to_numpy() - words.offsets[0].as_py()
                 coded = words.flatten().dictionary_encode()
