@@ -74,7 +74,10 @@ def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
     pairs = pairs.select("id", "next_id", "text", edited.alias("edited"))
     versions = pairs.select("id", F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"),
                                                     F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("v"))
-    prints = fingerprints.fingerprints(versions.select("id", "v.*"), ["id", "edited"], "text").checkpoint()
+    facts = pairs.select("id", "next_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    # Both come from one ordering of the texts, which is read only here.
+    prints = (fingerprints.fingerprints(versions.select("id", "v.*"), ["id", "edited"], "text")
+              .join(facts, "id").checkpoint())
     own, other = prints.filter("not edited"), prints.filter("edited")
 
     def named(rows: DataFrame, name: str, key: str = "id") -> DataFrame:
@@ -83,8 +86,8 @@ def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
     sizes = own.groupBy(F.struct("high", "low").alias("match")).agg(F.count(F.lit(1)).alias("n"))
     close = (fingerprints.find_close(own, own.filter("id % 20 = 0"), radius=3).join(sizes, "match")
              .groupBy("query").agg((F.sum("n") - 1).alias("n")).withColumnRenamed("query", "own"))
-    rows = (pairs.select("id", "next_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-            .join(named(own, "own"), "id").join(named(other, "edit"), "id").join(named(own, "next", "next_id"), "next_id")
+    rows = (own.select("id", "next_id", "n_chars", "edited_sha256", F.struct("high", "low").alias("own"))
+            .join(named(other, "edit"), "id").join(named(own, "next", "next_id"), "next_id")
             .join(close, "own", "left"))
 
     def likeness(a: str, b: str):
