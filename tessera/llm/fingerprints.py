@@ -104,15 +104,15 @@ def with_next(docs: DataFrame, doc_id: str, text: str, bucket_rows: int = 2_000)
     bucket = F.floor((F.lit(edge.high) - F.col("id")) / width)
     rows = rows.withColumn("bucket", bucket)
     within = Window.partitionBy("bucket").orderBy(F.desc("id"), "text")
-    inside = rows.select("*", F.lead("id").over(within).alias("next_id"), F.lead("text").over(within).alias("next_text"))
+    inside = rows.select("*", F.lead("id").over(within).alias("next_id"), F.lead("text").over(within).alias("next_text"),
+                         F.row_number().over(within).alias("place"))
     # One row per range: the largest id of the following range that has any.
     heads = number_rows(rows.groupBy("bucket").agg(F.max("id").alias("head")).withColumn("all", F.lit(0)), ["all"],
                         F.floor(F.col("bucket") / bucket_rows), [F.col("bucket")], "turn")
     later = heads.select((F.col("turn") - 1).alias("turn"), F.col("head").alias("later"))
     follow = (heads.join(later, "turn", "left")
               .select(F.col("bucket").alias("of"), F.coalesce("later", F.lit(edge.high)).alias("head_id")))
-    firsts = (rows.join(follow.select(F.col("head_id").alias("id")), "id", "left_semi")
-              .groupBy("id").agg(F.min("text").alias("head_text")))
+    firsts = inside.filter("place = 1").select("id", F.col("text").alias("head_text"))
     follow = follow.join(firsts.withColumnRenamed("id", "first"), F.col("head_id") == F.col("first"))
     return (inside.join(follow, F.col("bucket") == F.col("of"))
             .select("id", "text", F.coalesce("next_id", "head_id").alias("next_id"),
