@@ -158,19 +158,19 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     return docs.join(F.broadcast(good), "doc_id", "left_semi")  # bounded by ``most`` ids
 
 
-def train(texts: DataFrame, order: int = ORDER) -> pa.Table:
-    """The model's table; its size is bounded by that of the training sample."""
-    return kneser_ney(count_grams(texts, order).checkpoint(), order).toArrow()
+def train(texts: DataFrame, order: int = ORDER) -> Model:
+    """The fitted model; its size is bounded by that of the training sample."""
+    return Model(kneser_ney(count_grams(texts, order).checkpoint(), order).toArrow(), order)
 
 
-def score(docs: DataFrame, model: pa.Table, text: str = "text", order: int = ORDER) -> DataFrame:
+def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``surprise`` (mean per byte, in nats) and ``bytes``.  A null or empty text has surprise 0."""
     own = [c for c in docs.columns if c not in ("surprise", "bytes")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("surprise double, bytes long")
     def measure(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = Model(shared.value, order)
+        known = shared.value  # one copy for all tasks of a Python worker
         for texts in parts:
             rows = []
             for value in texts:
