@@ -181,14 +181,14 @@ def choose_k(sweep_table: DataFrame, rule: str = "peak") -> DataFrame:
 
 def name_by_first_id(df: DataFrame, id_col: str, cluster_col: str,
                      names: Sequence[str] = LETTERS) -> tuple[dict[int, str], DataFrame]:
-    """Name clusters in the order of their smallest id (code-point order).
+    """Name clusters in the order of their smallest id (texts in code-point order).
 
     Numbering by first id makes names independent of the arbitrary centre order
     of a fit.  Fails when there are more clusters than names.  Returns the mapping
     and ``df`` with ``output`` appended.
     """
     firsts = df.groupBy(cluster_col).agg(F.min(id_col).alias("first")).collect()
-    ordered = sorted(firsts, key=lambda r: (r["first"] is None, r["first"] or "", r[cluster_col]))
+    ordered = sorted(firsts, key=lambda r: (r["first"] is None, "" if r["first"] is None else r["first"], r[cluster_col]))
     if len(ordered) > len(names):
         raise ValueError(f"{len(ordered)} clusters but only {len(names)} names")
     mapping = {r[cluster_col]: names[i] for i, r in enumerate(ordered)}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -30,6 +30,20 @@ def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = SEED, labe
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed)
 
 
+def forest_classifier(max_depth: int = 5, max_bins: int = 32, trees: int = 20, seed: int = SEED,
+                      label_col: str = "label", features_col: str = "features") -> RandomForestClassifier:
+    """Vote of Gini trees grown on bootstrap samples."""
+    return RandomForestClassifier(featuresCol=features_col, labelCol=label_col, impurity="gini", numTrees=trees,
+                                  maxDepth=max_depth, maxBins=max_bins, bootstrap=True, seed=seed)
+
+
+def gbt_classifier(max_depth: int = 5, max_bins: int = 32, rounds: int = 10, step: float = 0.1, seed: int = SEED,
+                   label_col: str = "label", features_col: str = "features") -> GBTClassifier:
+    """Gradient-boosted trees under logistic loss, no subsampling."""
+    return GBTClassifier(featuresCol=features_col, labelCol=label_col, maxIter=rounds, stepSize=step,
+                         maxDepth=max_depth, maxBins=max_bins, subsamplingRate=1.0, seed=seed)
+
+
 def gbt_regressor(max_depth: int = 7, max_bins: int = 28, rounds: int = 10, step: float = 0.1,
                   seed: int = SEED, label_col: str = "target", features_col: str = "features") -> GBTRegressor:
     """Gradient-boosted regression trees under squared loss, no subsampling."""

@@ -9,6 +9,7 @@ assign rows without refitting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from tessera.functions.checks import complete
 from tessera.operators import clustering as C
 from tessera.operators import features as feat
 from tessera.operators.prepare import answers as project_answers
@@ -23,7 +25,7 @@ from tessera.operators.selection import default_parallelism
 from tessera.plans import store
 from tessera.plans.inputs import clean_points, new_run_folder
 from tessera.sources.csv_io import read_answers, write_csv
-from tessera.sources.tables import CLUSTER_FEATURES, NUM_COLUMNS
+from tessera.sources.tables import CLUSTER_FEATURES, NUM_COLUMNS, read_table
 
 SWEEP_KS = list(range(2, 27))
 FIT_K = 5
@@ -191,3 +193,40 @@ def cluster_profile_num(spark: SparkSession, root: str) -> DataFrame:
     named = name_rows(clean_points(spark, root), scaling, model, names)
     return named.groupBy("output").agg(F.count(F.lit(1)).alias("rows"),
                                        *[F.avg(c).alias(f"mean_{c}") for c in NUM_COLUMNS])
+
+
+def cluster(rows: DataFrame, id_col: str, features: Sequence[str], out_path: str) -> DataFrame:
+    """The clustering job on the caller's own table, whatever its columns are called.
+
+    Rows with a null, NaN or infinite feature are dropped.  ``out_path``, a new
+    folder, gets the id and the cluster's letter as header-less CSV; beside it are
+    the sweep (``<folder>_sweep``), the chosen model (``<folder>_model``) and
+    ``<folder>_named``: the rows with ``output``, which is returned.
+    """
+    spark = rows.sparkSession
+    store.refuse_existing(spark, out_path)
+    rows.filter(complete(rows, features, finite=True)).write.mode("errorifexists").parquet(f"{out_path}_rows")
+    rows = spark.read.parquet(f"{out_path}_rows")
+    scaling, scaled = feat.collect_stats(feat.scaler_stats(rows, features)), [f"__z_{c}" for c in features]
+    points = rows.withColumns({z: feat.scaled_column(c, *scaling[c]) for z, c in zip(scaled, features)})
+    models, sweep = C.sweep(points, scaled, SWEEP_KS)
+    model = models[C.choose_k(sweep).first()["k"]]
+    model.write().save(f"{out_path}_model")
+    sweep.write.mode("errorifexists").parquet(f"{out_path}_sweep")
+    _, named = C.name_by_first_id(C.assign(points, model, "__cluster"), id_col, "__cluster")
+    named.select(*rows.columns, "output").write.mode("errorifexists").parquet(f"{out_path}_named")
+    named = spark.read.parquet(f"{out_path}_named")
+    write_csv(project_answers(named, id_col, "output"), out_path)
+    return named
+
+
+def segment_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Lettered customer segments by account balance, number of orders and money spent."""
+    price = F.col("o_totalprice").cast("double")
+    usable = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
+    totals = (read_table(spark, root, "orders").groupBy(F.col("o_custkey").alias("c_custkey"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.when(usable, price)).alias("spent")))
+    rows = (read_table(spark, root, "customer").select("c_custkey", F.col("c_acctbal").cast("double").alias("c_acctbal"))
+            .join(totals, "c_custkey", "left").fillna(0, ["orders", "spent"]))
+    named = cluster(rows, "c_custkey", ["c_acctbal", "orders", "spent"], new_run_folder(spark, "segment_customers"))
+    return named.select("c_custkey", "orders", "spent", "output")

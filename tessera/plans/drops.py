@@ -52,6 +52,12 @@ def latest_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
     return D.latest_delivery(read_drops(spark, root))
 
 
+def latest_typed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The valid lines of one feed from each file's latest delivery, typed."""
+    lines = read_drops(spark, root).filter(D.feed_of() == feed)
+    return D.typed_ok_lines(D.ledger(lines), feed)
+
+
 def write_ingest(ledger: DataFrame, out_dir: str) -> None:
     """Write the ledger, one typed table per feed (ok lines) and the quarantine
     (bad lines with their reason) under ``out_dir``, a folder that must not exist.

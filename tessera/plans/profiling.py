@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import fold_of, is_train
-from tessera.operators import profile
+from tessera.operators import drift, profile
 from tessera.operators.prepare import drop_incomplete, preview
 from tessera.plans.inputs import complete_rows, training_side
 from tessera.sources.tables import CAT_COLUMNS, FEEDS, FEED_SCHEMAS, NUM_COLUMNS, read_feed
@@ -96,3 +96,11 @@ def class_balance_cat(spark: SparkSession, root: str) -> DataFrame:
     side = F.when(is_train("c0"), F.lit("train")).otherwise(F.lit("test"))
     return (rows.groupBy(side.alias("side"), F.col("label"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature of the scoring tables has moved from the training tables."""
+    texts = drift.category_drift(complete_rows(spark, root, "cat_train"), complete_rows(spark, root, "cat_score"), CAT_COLUMNS)
+    numbers = drift.integer_drift(complete_rows(spark, root, "reg_train"), complete_rows(spark, root, "reg_score"), NUM_COLUMNS)
+    return _union([found.select(F.lit(table).alias("table_name"), "column_name", "distance", "new_share")
+                   for table, found in (("cat_score", texts), ("reg_score", numbers))])

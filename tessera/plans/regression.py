@@ -18,14 +18,17 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from tessera.operators import metrics as M
 from tessera.operators.models import forest_regressor, gbt_regressor, linear_regressor, numeric_preparation
+from tessera.operators.numbering import number_rows
 from tessera.operators.prepare import answers as project_answers
-from tessera.operators.prepare import train_test, with_folds
+from tessera.operators.prepare import drop_incomplete, train_test, with_folds
 from tessera.operators.selection import (best_point, cross_validate, default_parallelism, grid, rank_families,
                                          rmse_of, scores_frame)
 from tessera.plans import store
+from tessera.plans.drops import latest_typed_lines
 from tessera.plans.inputs import complete_rows, new_run_folder
 from tessera.sources.csv_io import read_answers, write_csv
-from tessera.sources.tables import REGRESS_FEATURES
+from tessera.sources.drops import business_day
+from tessera.sources.tables import FEED_SCHEMAS, REGRESS_FEATURES
 
 TREE_DEPTHS = [3, 4, 5, 6, 7]
 TREE_BINS = [4, 8, 12, 16, 20, 24, 28]
@@ -317,3 +320,53 @@ def write_answers_csv(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_folder(spark, "answers")
     write_csv(answers, path)
     return read_answers(spark, path, ANSWER_SCHEMA)
+
+
+def _delivered_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows of the delivered files that have every feature and a finite target."""
+    return drop_incomplete(latest_typed_lines(spark, root, "reg_train"), FEED_SCHEMAS["reg_train"].names, finite=True)
+
+
+def refresh_regressor(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Retrain with the newly delivered labelled lines; promote the new model only if it errs less.
+
+    The current model is the one that the regression job saved.  Both are measured
+    on the held-out rows of the table and the deliveries together.  The better one
+    is saved, with its scaling, in ``<folder>/model``, beside the returned report.
+    """
+    store.refuse_existing(spark, out_path)
+    path = out_path or new_run_folder(spark, "refresh_regressor")
+    names = FEED_SCHEMAS["reg_train"].names
+    old = drop_incomplete(complete_rows(spark, root, "reg_train"), finite=True)
+    old.unionByName(_delivered_rows(spark, root).select(names)).write.parquet(f"{path}/rows")
+    train, test = train_test(spark.read.parquet(f"{path}/rows"))
+    scores = {family: cv_scores(train, family) for family in FAMILIES}
+    family = chosen_family(scores)
+    models = {"current": PipelineModel.load(regressor_path(spark, root)),
+              "refreshed": _scaled_pipeline(train, _estimator(family, _best(scores[family], family)))}
+    rows = {"current": train_test(old)[0].count(), "refreshed": train.count()}
+    errors = {name: M.rmse(_predict(model, test, ["target"]), "prediction", "target").first() for name, model in models.items()}
+    # Without held-out rows there is no error to compare, and the current model stays.
+    refreshed, current = errors["refreshed"]["rmse"], errors["current"]["rmse"]
+    promoted = "refreshed" if refreshed is not None and refreshed < current else "current"
+    models[promoted].write().save(f"{path}/model")
+    report = [(name, rows[name], errors[name]["rows"], errors[name]["rmse"], name == promoted) for name in models]
+    (spark.createDataFrame(report, "model string, train_rows long, test_rows long, test_rmse double, promoted boolean")
+     .write.parquet(f"{path}/report"))
+    return spark.read.parquet(f"{path}/report")
+
+
+def daily_model_error_reg(spark: SparkSession, root: str) -> DataFrame:
+    """The saved regressor's error on delivered labelled lines, by business day."""
+    rows = _delivered_rows(spark, root).withColumn("business_day", business_day()).filter("business_day is not null")
+    model = PipelineModel.load(regressor_path(spark, root))
+    errors = _predict(model, rows, ["business_day", "target"]).select(
+        "business_day", (F.col("prediction") - F.col("target")).alias("error")).withColumn("size", F.abs("error"))
+    days = errors.groupBy("business_day").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+                                              F.avg("error").alias("mean_error"))
+    # The middle one or two of a day's errors; a day of any size is numbered in small steps.
+    placed = number_rows(errors.select("business_day", "size"), ["business_day"], F.floor(F.col("size") * 16), [F.col("size")], "at")
+    middle = (placed.join(days.select("business_day", "rows"), "business_day")
+              .filter((F.col("at") * 2 >= F.col("rows") - 2) & (F.col("at") * 2 <= F.col("rows")))
+              .groupBy("business_day").agg(F.avg("size").alias("median_abs_error")))
+    return days.join(middle, "business_day")
