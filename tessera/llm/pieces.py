@@ -9,6 +9,8 @@ import numpy as np
 
 # Forget the learned pieces beyond this number, to bound a task's memory.
 MOST_PIECES = 600_000
+# Encode so many pieces at once: an encoder's results take far more memory than their ids.
+ENCODED_AT_ONCE = 20_000
 
 
 class PieceTable:
@@ -27,10 +29,12 @@ class PieceTable:
         if len(self.rows) > self.most:
             self.clear()
         new = [p for p in pieces if p not in self.rows]
-        for piece, ids in zip(new, self.encode_all(new)):
-            self.rows[piece] = len(self.rows)
-            self.flat.extend(ids)
-            self.starts.append(len(self.flat))
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at:at + ENCODED_AT_ONCE]
+            for piece, ids in zip(some, self.encode_all(some)):
+                self.rows[piece] = len(self.rows)
+                self.flat.extend(ids)
+                self.starts.append(len(self.flat))
 
     def ids(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces in these table rows, one after another, and how many each piece has."""
