@@ -22,11 +22,13 @@ def trusted_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents no more perplexing than trusted documents of their language."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     model = quality.train(quality.trusted_sample(docs, labels))
-    scored = quality.score(docs.select("doc_id", "lang", "text"), model).drop("text")
-    limits = quality.thresholds(scored.checkpoint(), labels).checkpoint()
+    folder = new_run_folder(spark, "scored")  # scoring costs more than reading the texts again
+    quality.score(docs, model).write.parquet(folder)
+    scored = spark.read.parquet(folder)
+    limits = quality.thresholds(scored, labels).checkpoint()
     if limits.count() <= MOST_LANGUAGES:
         limits = F.broadcast(limits)
-    return quality.judge(quality.score(docs, model), limits).filter("kept").select(docs.columns)
+    return quality.judge(scored, limits).filter("kept").select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
