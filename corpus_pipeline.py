@@ -21,9 +21,8 @@ MOST_LANGUAGES = 10_000
 def trusted_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents no more perplexing than trusted documents of their language."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    model = quality.train(quality.trusted_sample(docs, labels))
     folder = new_run_folder(spark, "scored")  # scoring costs more than reading the texts again
-    quality.score(docs, model).write.parquet(folder)
+    quality.score_unseen(docs, labels).write.parquet(folder)
     scored = spark.read.parquet(folder)
     limits = quality.thresholds(scored, labels).checkpoint()
     if limits.count() <= MOST_LANGUAGES:

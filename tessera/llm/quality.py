@@ -4,7 +4,8 @@ The model is an interpolated modified Kneser-Ney n-gram model over UTF-8 bytes.
 Its counts are sharded by n-gram and joined level by level: every n-gram's
 probability needs its context's back-off weight and the probability of the n-gram
 one byte shorter.  Documents are rejected above a quantile of the perplexity of all
-trusted documents of their language.
+trusted documents of their language.  Text looks plainer to a model that learned from
+it, so there are two models, and each scores only documents the other may learn from.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import text_slices
 
 ORDER = 5
-# The model learns from at most this many trusted documents.
+# Each model learns from at most this many trusted documents.
 TRAINING_DOCUMENTS = 4_000
 # Share of trusted documents of a language that the threshold keeps.
 KEPT_QUANTILE = 0.999
@@ -151,9 +152,16 @@ class Model:
         return found
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """At most ``most`` documents labelled good and not toxic, chosen by a hash of their ids."""
-    good = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+def _part(doc_id: str, parts: int) -> Column:
+    """Which of the models scores a document."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(parts))
+
+
+def trusted_sample(docs: DataFrame, labels: DataFrame, part: int, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """At most ``most`` documents labelled good and not toxic that model ``part`` of two does not
+    score, chosen by a hash of their ids."""
+    good = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
+            .filter(_part("doc_id", 2) != part).select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return docs.join(F.broadcast(good), "doc_id", "left_semi")  # bounded by ``most`` ids
 
@@ -163,24 +171,32 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     return Model(kneser_ney(count_grams(texts, order).checkpoint(), order).toArrow(), order)
 
 
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``surprise`` (mean per byte, in nats) and ``bytes``.  A null or empty text has surprise 0."""
+def score_unseen(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` scored by models of trusted text that did not learn from the scored document."""
+    return score(docs, *[train(trusted_sample(docs, labels, part)) for part in range(2)])
+
+
+def score(docs: DataFrame, *models: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with ``surprise`` (mean per byte, in nats) and ``bytes``.  A null or empty text has surprise 0.
+
+    Of several models, a hash of the document's id chooses the one that scores it.
+    """
     own = [c for c in docs.columns if c not in ("surprise", "bytes")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("surprise double, bytes long")
-    def measure(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def measure(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         known = shared.value  # one copy for all tasks of a Python worker
-        for texts in parts:
+        for texts, chosen in parts:
             rows = []
-            for value in texts:
+            for value, part in zip(texts, chosen):
                 data = np.frombuffer((value or "").encode(), np.uint8)
-                total = sum(float(known.surprise(data[at:at + (1 << 20)]).sum(dtype=np.float64))
+                total = sum(float(known[part].surprise(data[at:at + (1 << 20)]).sum(dtype=np.float64))
                             for at in range(0, len(data), 1 << 20))
                 rows.append((total / max(1, len(data)), len(data)))
             yield pd.DataFrame(rows, columns=["surprise", "bytes"])
 
-    return docs.select(*own, measure(F.col(text)).alias("_m")).select(*own, "_m.*")
+    return docs.select(*own, measure(F.col(text), _part(doc_id, len(models))).alias("_m")).select(*own, "_m.*")
 
 
 def thresholds(scored: DataFrame, labels: DataFrame, quantile: float = KEPT_QUANTILE,

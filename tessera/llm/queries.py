@@ -113,6 +113,5 @@ def subword_likelihood(spark: SparkSession, root: str, tokenizers: str | None =
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by its perplexity under a model of trusted text."""
     docs, labels = read_documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    model = quality.train(quality.trusted_sample(docs, labels))
-    scored = quality.score(docs.select("doc_id", "lang", "text"), model).drop("text").checkpoint()
+    scored = quality.score_unseen(docs.select("doc_id", "lang", "text"), labels).drop("text").checkpoint()
     return quality.judge(scored, quality.thresholds(scored, labels)).drop("surprise")

@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, fingerprints, lattice, packing, quality, quotations, shards
+from tessera.llm import byte_pairs, fingerprints, lattice, packing, quality, queries, quotations, shards
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "don't  stop\n\n\nnow'll 123abc...", "\n\n\nb", "日本語" * 40, "\U00031350x <|endoftext|>",
@@ -107,6 +107,18 @@ def test_junk_is_more_surprising_than_held_out_text(spark):
     assert not verdicts[100] and verdicts[101] and verdicts[102] and sum(verdicts[i] for i in range(40, 80)) >= 39
 
 
+def test_clean_text_without_label_is_kept(spark, scratch):
+    rng = random.Random(8)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    text = lambda: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(150))
+    rows = [(i, text(), "en") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    kept = {r["doc_id"] for r in queries.quality_verdicts(spark, scratch).filter("kept").collect()}
+    assert sum(i in kept for i in range(100, 200)) >= 94
+
+
 def test_fingerprint_search_matches_brute_force(spark):
     rng = random.Random(7)
     base = [rng.getrandbits(128) for _ in range(20)]
