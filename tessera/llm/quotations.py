@@ -1,14 +1,15 @@
 """Conversations in reply order, rebuilt from what messages quote.
 
-A message's lines are read with their quote level.  Every quoted line is hashed in
-a normal form and joined to the first message that wrote it itself.  The message
-quoted most at the lowest level is the one replied to.  Messages are then ordered so
-that each follows the one it answers, and keep only their own lines.
+A message's lines are read with their quote level.  Every quoted passage is hashed in
+a normal form and joined to the latest earlier message that wrote just that.  Where
+only parts are quoted, single lines decide, first of all those that one message alone
+wrote.  The message quoted at the lowest level is the one replied to.  Messages are then
+ordered so that each follows the one it answers, and keep only their own lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import number_rows
@@ -29,6 +30,64 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
+def _once(value: Column) -> Column:
+    """The value, computed before expressions that use it for every element of an array."""
+    return F.explode(F.array(value))
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """``level``, ``whole``, ``hash`` and ``size`` of what each message writes (level 0) and quotes.
+
+    ``whole`` is 2 for all lines of a level, 1 for lines that follow each other and 0
+    for a single line.  Introductions and empty lines do not count.
+    """
+    introduces = lambda l: l["line"].rlike(INTRODUCTION) & F.coalesce(
+        F.get(F.col("_lines"), l["at"] + 1)["level"] > l["level"], F.lit(False))
+    said = F.filter(F.transform(F.filter("_lines", lambda l: ~introduces(l)), lambda l: F.struct(
+        l["level"].alias("level"), _normal(l["line"]).alias("line"))), lambda l: l["line"] != "")
+    starts = F.filter(F.transform("said", lambda l, at: F.struct(at.alias("at"), l["level"].alias("level"))),
+                      lambda l: (l["at"] == 0) | (F.get("said", l["at"] - 1)["level"] != l["level"]))
+
+    def passage(level: Column, whole: int, lines: Column) -> Column:
+        text = F.array_join(F.transform(lines, lambda l: l["line"]), "\n")
+        size = F.aggregate(lines, F.lit(0).cast("long"), lambda total, l: total + F.length(l["line"]))
+        return F.struct(level.alias("level"), F.lit(whole).alias("whole"), F.xxhash64(text, F.lit(whole > 0)).alias("hash"),
+                        size.alias("size"))
+
+    lines = F.transform("said", lambda l: passage(l["level"], 0, F.array(l)))
+    runs = F.transform("starts", lambda l, k: passage(l["level"], 1, F.slice(
+        "said", l["at"] + 1, F.coalesce(F.get("starts", k + 1)["at"], F.size("said")) - l["at"])))
+    levels = F.transform(F.array_distinct(F.transform("said", lambda l: l["level"])), lambda level: passage(
+        level, 2, F.filter("said", lambda l: l["level"] == level)))
+    keys = ["_conv", "_message", "_turn"]
+    return (rows.select(*keys, _once(said).alias("said")).select(*keys, "said", _once(starts).alias("starts"))
+            .select(*keys, F.explode(F.concat(lines, runs, levels)).alias("p")).select(*keys, "p.*")
+            .filter("level > 0 or whole <> 1"))
+
+
+def _writers(passages: DataFrame) -> DataFrame:
+    """Per conversation, passage and turn: ``source``, the latest message of an earlier turn that wrote
+    the passage, and ``writers``, how many did.
+
+    Turns are searched in spans of 1,024 side by side; each span takes over what the ones before it found.
+    """
+    wrote = F.when(F.col("level") == 0, F.struct("_turn", "_message"))
+    turns = (passages.groupBy("_conv", "hash", "_turn").agg(F.max(wrote).alias("last"), F.count(wrote).alias("n"))
+             .withColumn("span", F.shiftright("_turn", 10)))
+    within = Window.partitionBy("_conv", "hash", "span").orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_conv", "hash").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (turns.groupBy("_conv", "hash", "span").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+             .select(F.col("_conv").alias("_c"), F.col("hash").alias("_h"), F.col("span").alias("_s"),
+                     F.max("last").over(before).alias("older"), F.sum("n").over(before).alias("more")))
+    found = turns.select("_conv", "hash", "_turn", "span", F.max("last").over(within).alias("near"),
+                         F.sum("n").over(within).alias("n"))
+    return (found.join(spans, F.col("_conv").eqNullSafe(F.col("_c")) & (F.col("hash") == F.col("_h")) & (F.col("span") == F.col("_s")))
+            .select(F.col("_conv").alias("_c"), F.col("hash").alias("_h"), F.col("_turn").alias("_t"),
+                    F.coalesce("near", "older").alias("source"),
+                    (F.coalesce("n", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("writers"))
+            .filter("source is not null"))
+
+
 def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
     """One row per distinct message: ``_message`` (its identity), the columns, ``own_text`` and ``_parent``.
 
@@ -39,19 +98,17 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str =
     rows = (messages.distinct().withColumn("_message", F.xxhash64(*columns))
             .withColumn("_turn", F.coalesce(F.col(turn).cast("long"), F.lit(-(1 << 62))))
             .withColumn("_lines", _lines(F.col(text)))).checkpoint()
-    lines = rows.select(F.col(conversation).alias("_conv"), "_message", "_turn", F.explode("_lines").alias("l")).select(
-        "_conv", "_message", "_turn", "l.level", _normal(F.col("l.line")).alias("line")).filter("line <> ''")
-    lines = lines.withColumn("hash", F.xxhash64("line")).withColumn("size", F.length("line")).drop("line")
-    # The first message that wrote a line stands for all that did: one match per quoted line.
-    written = (lines.filter("level = 0").groupBy("_conv", "hash")
-               .agg(F.min(F.struct("_turn", "_message")).alias("source")))
-    quoted = lines.filter("level > 0").groupBy("_conv", "_message", "_turn", "level", "hash").agg(F.sum("size").alias("size"))
-    matched = (quoted.withColumnRenamed("_conv", "_c").withColumnRenamed("hash", "_h")
-               .join(written, F.col("_c").eqNullSafe(F.col("_conv")) & (F.col("_h") == F.col("hash")))
-               .filter(F.col("source._turn") < F.col("_turn")))
-    weights = matched.groupBy("_message", "level", "source").agg(F.sum("size").alias("size"))
+    passages = _passages(rows.withColumn("_conv", F.col(conversation))).checkpoint()
+    quoted = (passages.filter("level > 0").groupBy("_conv", "_message", "_turn", "level", "whole", "hash")
+              .agg(F.sum("size").alias("size")))
+    matched = quoted.join(_writers(passages), F.col("_conv").eqNullSafe(F.col("_c")) & (F.col("hash") == F.col("_h"))
+                          & (F.col("_turn") == F.col("_t")))
+    # A line that several messages wrote says little about which of them is quoted.
+    sure = F.when((F.col("whole") == 0) & (F.col("writers") == 1), F.col("size")).otherwise(0)
+    weights = matched.groupBy("_message", "level", "source").agg(
+        F.max(F.col("whole") == 2).alias("exact"), F.sum(sure).alias("sure"), F.sum("size").alias("size"))
     parents = weights.groupBy("_message").agg(F.max(F.struct(
-        (-F.col("level")).alias("a"), F.col("size").alias("b"), (-F.col("source._turn")).alias("c"),
+        (-F.col("level")).alias("a"), "exact", "sure", "size", F.col("source._turn").alias("b"),
         F.col("source._message").alias("parent"))).alias("best")).select("_message", F.col("best.parent").alias("_parent"))
     quotes_next = lambda l, all_lines: F.coalesce(F.get(all_lines, l["at"] + 1)["level"] > 0, F.lit(False))
     own = F.filter("_lines", lambda l: (l["level"] == 0)

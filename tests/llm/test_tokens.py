@@ -139,3 +139,16 @@ def test_replies_follow_what_they_quote(spark):
     assert found[1, 2]["reply_to"] == 0 and found[2, None]["text"] == "hello" and found[2, None]["reply_to"] is None
     assert sorted(r["position"] for k, r in found.items() if k[0] == 1) == [0, 1, 2, 3, 4]
     assert quotations.rebuild(rows.limit(0)).count() == 0
+
+
+def test_repeated_lines_do_not_hide_the_quoted_message(spark):
+    # Messages made up for the test.
+    signature = "Kind regards from the office at the end of the long road\nOpen from nine to five"
+    quote = lambda text: "> " + text.replace("\n", "\n> ")
+    first, second = f"Shall we?\n{signature}", f"Ok.\n{signature}"
+    talk = {0: first, 1: second, 2: f"{quote(second)}\nFine.",
+            3: "Ok.", 4: "Ok.", 5: "> Ok.\nGood.", 6: f"Bring a pen.\nAnd ink.\n{signature}", 7: f"Bye.\n{signature}",
+            8: f"> Bring a pen.\n{quote(signature)}\nWhy?", 5_000: f"{quote(first)}\nLate."}
+    rows = spark.createDataFrame([(None, turn, text) for turn, text in talk.items()], "conv_id long, turn long, text string")
+    found = {r["turn"]: r["reply_to"] for r in quotations.rebuild(rows).collect()}
+    assert found == {0: None, 1: None, 2: 1, 3: None, 4: None, 5: 4, 6: None, 7: None, 8: 6, 5_000: 0}
