@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.numbering import number_rows
-
 HALF = 64  # a fingerprint is two 64-bit numbers, ``high`` and ``low``
 BLANKS = r"[\x20\x09-\x0D]+"
 PAIR = (1 << 32) | 1  # one bit in each half of a number
@@ -88,32 +87,37 @@ def find_close(prints: DataFrame, queries: DataFrame, radius: int, blocks: int |
             .select("query", "match", "bits").distinct())
 
 
-def with_next(docs: DataFrame, doc_id: str, text: str, bucket_rows: int = 2_000) -> DataFrame:
-    """``id``, ``text``, and the id and text of the next document in descending order of ids.
+def with_next(docs: DataFrame, doc_id: str, text: str, range_rows: int = 2_000, most_ranges: int = 2_000) -> DataFrame:
+    """``row``, ``id`` and ``text``, and those of the next row in descending order of ids, named ``next_*``.
 
-    The document with the smallest id is followed by the one with the largest; null
-    ids are left out and texts of repeated ids follow each other.  Ids are cut into
-    ranges that are ordered side by side; only the edges of ranges are handed over.
+    ``row`` numbers the rows in that order, with gaps.  Null ids come last, rows with
+    equal ids are ordered by a hash of their text, and the last row is followed by the
+    first.  Rows are cut at quantiles of the ids into at most ``most_ranges`` ranges of about
+    equal size that are ordered side by side; only the edges of ranges are handed over.
     """
-    rows = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"),
-                                                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    edge = rows.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    if not edge.n:
-        return rows.withColumn("next_id", F.col("id")).withColumn("next_text", F.col("text"))
-    width = max(1, (edge.high - edge.low + 1) * bucket_rows // edge.n)
-    bucket = F.floor((F.lit(edge.high) - F.col("id")) / width)
-    rows = rows.withColumn("bucket", bucket)
-    within = Window.partitionBy("bucket").orderBy(F.desc("id"), "text")
-    inside = rows.select("*", F.lead("id").over(within).alias("next_id"), F.lead("text").over(within).alias("next_text"),
-                         F.row_number().over(within).alias("place"))
-    # One row per range: the largest id of the following range that has any.
-    heads = number_rows(rows.groupBy("bucket").agg(F.max("id").alias("head")).withColumn("all", F.lit(0)), ["all"],
-                        F.floor(F.col("bucket") / bucket_rows), [F.col("bucket")], "turn")
-    later = heads.select((F.col("turn") - 1).alias("turn"), F.col("head").alias("later"))
-    follow = (heads.join(later, "turn", "left")
-              .select(F.col("bucket").alias("of"), F.coalesce("later", F.lit(edge.high)).alias("head_id")))
-    firsts = inside.filter("place = 1").select("id", F.col("text").alias("head_text"))
-    follow = follow.join(firsts.withColumnRenamed("id", "first"), F.col("head_id") == F.col("first"))
-    return (inside.join(follow, F.col("bucket") == F.col("of"))
-            .select("id", "text", F.coalesce("next_id", "head_id").alias("next_id"),
-                    F.coalesce("next_text", "head_text").alias("next_text")))
+    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    key = F.coalesce("id", F.lit(-(1 << 63)))
+    n = rows.count()
+    ranges = min(most_ranges, n // range_rows + 1)
+    cuts = (rows.agg(F.percentile_approx(key, [k / ranges for k in range(1, ranges)], 10 * ranges)).first()[0] or []
+            if ranges > 1 else [])
+    cuts = F.lit(np.array(cuts, np.int64))
+    # An id that fills several ranges is spread over them by the hash.
+    share = F.shiftrightunsigned("hash", 33) / F.lit(float(1 << 31))
+    same = F.size(F.filter(cuts, lambda cut: cut == F.col("key")))
+    rows = rows.withColumn("key", key).withColumn("hash", F.xxhash64("text")).withColumn(
+        "range", (F.size(F.filter(cuts, lambda cut: cut > F.col("key"))) + F.floor(share * (same + 1))).cast("long"))
+    within = Window.partitionBy("range").orderBy(F.desc("key"), share, "text")
+    inside = rows.select("range", "id", "text", F.row_number().over(within).alias("place"),
+                         F.lead(F.struct("id", "text")).over(within).alias("next"))
+    row = lambda of, place: F.shiftleft(of, 32) + place
+    # The last row of a range is followed by the first row of the next range that has any.
+    firsts = inside.filter("place = 1").select(F.col("range").alias("of"), F.struct("range", "id", "text").alias("first"))
+    around = Window.orderBy("of")  # at most ``most_ranges`` rows
+    follow = firsts.select("of", F.coalesce(F.lead("first").over(around), F.first("first").over(around)).alias("first"))
+    last = F.col("next").isNull()
+    following = lambda c: F.when(last, F.col(f"first.{c}")).otherwise(F.col(f"next.{c}")).alias(f"next_{c}")
+    return (inside.join(follow, F.col("range") == F.col("of"))
+            .select(row("range", F.col("place")).alias("row"), "id", "text",
+                    F.when(last, row("first.range", F.lit(1))).otherwise(row("range", F.col("place") + 1)).alias("next_row"),
+                    following("id"), following("text")))

@@ -71,23 +71,23 @@ def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
     pairs = fingerprints.with_next(read_documents(spark, root), "doc_id", "text")
     n, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
-    pairs = pairs.select("id", "next_id", "text", edited.alias("edited"))
-    versions = pairs.select("id", F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"),
+    pairs = pairs.select("row", "next_row", "id", "text", edited.alias("edited"))
+    versions = pairs.select("row", F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"),
                                                     F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("v"))
-    facts = pairs.select("id", "next_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    facts = pairs.select("row", "next_row", "id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     # Both come from one ordering of the texts, which is read only here.
-    prints = (fingerprints.fingerprints(versions.select("id", "v.*"), ["id", "edited"], "text")
-              .join(facts, "id").checkpoint())
+    prints = (fingerprints.fingerprints(versions.select("row", "v.*"), ["row", "edited"], "text")
+              .join(facts, "row").checkpoint())
     own, other = prints.filter("not edited"), prints.filter("edited")
 
-    def named(rows: DataFrame, name: str, key: str = "id") -> DataFrame:
-        return rows.select(F.col("id").alias(key), F.struct("high", "low").alias(name))
+    def named(rows: DataFrame, name: str, key: str = "row") -> DataFrame:
+        return rows.select(F.col("row").alias(key), F.struct("high", "low").alias(name))
 
     sizes = own.groupBy(F.struct("high", "low").alias("match")).agg(F.count(F.lit(1)).alias("n"))
     close = (fingerprints.find_close(own, own.filter("id % 20 = 0"), radius=3).join(sizes, "match")
              .groupBy("query").agg((F.sum("n") - 1).alias("n")).withColumnRenamed("query", "own"))
-    rows = (own.select("id", "next_id", "n_chars", "edited_sha256", F.struct("high", "low").alias("own"))
-            .join(named(other, "edit"), "id").join(named(own, "next", "next_id"), "next_id")
+    rows = (own.select("row", "next_row", "id", "n_chars", "edited_sha256", F.struct("high", "low").alias("own"))
+            .join(named(other, "edit"), "row").join(named(own, "next", "next_row"), "next_row")
             .join(close, "own", "left"))
 
     def likeness(a: str, b: str):

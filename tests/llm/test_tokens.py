@@ -129,6 +129,25 @@ def test_fingerprint_search_matches_brute_force(spark):
     assert found == sum((a ^ b).bit_count() <= 3 for a in values for b in values)
 
 
+def test_next_row_of_repeated_null_and_distant_ids(spark):
+    ids = [None, None, 10**15, *range(40), *[20] * 60]
+    docs = spark.createDataFrame([(i, f"text {k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    for size in (7, 1_000):
+        rows = fingerprints.with_next(docs, "doc_id", "text", range_rows=size).orderBy("row").collect()
+        assert [r["id"] for r in rows] == sorted((i for i in ids if i is not None), reverse=True) + [None, None]
+        assert [(r["next_row"], r["next_id"], r["next_text"]) for r in rows] == [
+            (r["row"], r["id"], r["text"]) for r in [*rows[1:], rows[0]]]
+        assert max(Counter(r["row"] >> 32 for r in rows).values()) <= 3 * size
+    assert fingerprints.with_next(docs.limit(0), "doc_id", "text").count() == 0
+
+
+def test_every_document_has_one_row_of_fingerprints(spark, scratch):
+    rows = [(5, "one two three"), (5, "four five six"), (4, "seven"), (None, "eight"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.fingerprint_likeness(spark, scratch).collect()
+    assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t or "")) for i, t in rows)
+
+
 def test_replies_follow_what_they_quote(spark):
     # Messages made up for the test.
     talk = [(1, 0, "u", "Shall we meet?\nAt noon?"), (1, 1, "a", "> Shall we meet?\nYes."), (1, 2, "b", "> At noon?\nNo, later."),
