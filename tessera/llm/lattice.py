@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import text_slices
 
-# Pieces longer than this are left out; they are runs of one sign.
-LONGEST_PIECE = 16
+# Few pieces have more bytes; they are looked for only where a word goes on like one of them.
+USUAL_LENGTH = 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SLOT_BITS = 20
 END = ""  # the end mark among the words; no word is empty
@@ -34,7 +34,7 @@ def read_pieces(path: str) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    kept = [p for p in plain if len(p) <= LONGEST_PIECE and b" " not in p[1:]]
+    kept = [p for p in plain if b" " not in p[1:]]
     return list(dict.fromkeys([*kept, *(bytes([b]) for b in range(256))]))
 
 
@@ -49,6 +49,10 @@ class Lattice:
         self.following = np.full(len(pieces), -1, np.int32)
         for piece, slot in enumerate((self.hashes >> np.uint64(64 - SLOT_BITS)).tolist()):
             self.following[piece], self.slots[slot] = self.slots[slot], piece
+        self.begins_long = np.zeros(1 << SLOT_BITS, bool)
+        for piece in pieces:
+            if len(piece) > USUAL_LENGTH:
+                self.begins_long[self._hash(piece[:USUAL_LENGTH]) >> (64 - SLOT_BITS)] = True
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -72,9 +76,18 @@ class Lattice:
         columns = np.ascontiguousarray(text.T)
         for start in range(width):
             hashes = np.zeros(len(text), np.uint64)
-            for end in range(start + 1, min(width, start + self.longest) + 1):
+            last = min(width, start + self.longest)
+            usual = min(last, start + USUAL_LENGTH)
+            for end in range(start + 1, usual + 1):
                 hashes = (hashes + columns[end - 1]) * MULTIPLIER
                 yield start, end, *self._find(hashes)
+            if last > usual:
+                words = np.flatnonzero(self.begins_long[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)])
+                hashes = hashes[words]
+                for end in range(usual + 1, last + 1 if words.size else 0):
+                    hashes = (hashes + columns[end - 1][words]) * MULTIPLIER
+                    rows, piece = self._find(hashes)
+                    yield start, end, words[rows], piece
 
     def _batches(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Words of similar length as padded rows of bytes, with a blank in front."""

@@ -86,6 +86,20 @@ def test_lattice_sums_all_segmentations():
     assert np.isclose((used * [len(s) for s in pieces]).sum(), sum(len(w) + 1 for w in words))
 
 
+def test_long_pieces_count():
+    pieces = lattice.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
+    long = [p for p in pieces if len(p) > 16]
+    assert len(long) == 20
+    letters = [bytes([b]) for b in range(256)]
+    model = lattice.Lattice([*letters, *long], np.full(256 + len(long), -3.0))
+
+    def total(rest: bytes) -> float:
+        return 1.0 if not rest else np.exp(-3) * (total(rest[1:]) + sum(total(rest[len(s):]) for s in long if rest.startswith(s)))
+
+    words = [p.strip() + end for p in long for end in (b"", b"x", long[0].strip())]
+    assert np.allclose(model.word_scores(words), [np.log(total(b" " + w)) for w in words])
+
+
 def test_scores_do_not_depend_on_which_words_are_sent(spark):
     texts = ["the cat sat", "The cat  ran", None, "", "a dog sat down", "x" * 3_000]
     docs = spark.createDataFrame([*enumerate(texts), (None, "the cat")], "doc_id long, text string")
