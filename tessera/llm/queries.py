@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, exact_dedup, fingerprints, lattice, near_dedup, packing, quality, repeats, shards
+from tessera.llm import (
+    byte_pairs, centroids, exact_dedup, fingerprints, lattice, near_dedup, nearest, packing, quality, repeats, shards, spellings,
+)
 
 N_SHARDS = 16
 
@@ -115,3 +117,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     scored = quality.score_unseen(docs.select("doc_id", "lang", "text"), labels).drop("text").checkpoint()
     return quality.judge(scored, quality.thresholds(scored, labels)).drop("surprise")
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Group rare words with the frequent word one letter away that they probably stand for."""
+    return spellings.spelling_groups(spellings.word_counts(read_documents(spark, root)))
+
+
+def read_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster all vectors around 16 centroids; the digest of a centroid tells whether two runs agree."""
+    found = centroids.cluster_vectors(read_vectors(spark, root), k=16, rounds=3)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Find the 20 nearest of all vectors for every twentieth id."""
+    return nearest.nearest_vectors(read_vectors(spark, root), "id % 20 = 0", k=20)
