@@ -47,7 +47,10 @@ def word_counts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sho
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every prefix that reaches a word's middle, and the letter after it (0: the end), both ways."""
+    """The hash of every prefix that reaches a word's middle, and the letter after it (0: the end).
+
+    The word with number ``id`` has entry 2 * id as it is and the next one backwards.
+    """
     for batch in (part for whole in batches for part in text_slices(whole, "word")):
         codes = np.frombuffer("".join(batch.column("word").to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = pc.utf8_length(batch.column("word")).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -63,10 +66,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(turned * powers[place])])
             after = np.append(turned, np.uint64(0))[starts[row] + at]
             after[at == lengths[row]] = 0
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row)), pa.array(np.full(len(row), bool(back))), pa.array(at, pa.int32()),
-                pa.array((sums[starts[row] + at] - sums[starts[row]]).view(np.int64)), pa.array(after.astype(np.int32))],
-                ["id", "back", "at", "node", "after"])
+            entry = 2 * batch.column("id").to_numpy()[row] + back
+            nodes = (sums[starts[row] + at] - sums[starts[row]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(at, pa.int32()), pa.array(nodes),
+                                              pa.array(after.astype(np.int32))], ["entry", "at", "node", "after"])
 
 
 def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,12 +79,13 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges however long it is.  An edge has the ``label`` to match, and leads to a
     ``child`` or ends the word ``ends``.
     """
-    prefixes = words.select("id", "word").mapInArrow(_prefixes, "id long, back boolean, at int, node long, after int")
+    prefixes = words.select("id", "word").mapInArrow(_prefixes, "entry long, at int, node long, after int")
     forks = prefixes.groupBy("node").agg(F.min("after").alias("a"), F.max("after").alias("b")).filter("a <> b")
-    stops = (prefixes.join(forks.select("node"), "node", "left_semi").groupBy("id", "back")
+    stops = (prefixes.join(forks.select("node"), "node", "left_semi").groupBy("entry")
              .agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("stops")))
+    stops = stops.withColumn("id", F.shiftright("entry", 1))
     paths = stops.join(words.select("id", "word"), "id").select(
-        "id", "stops", F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")).alias("word")).checkpoint()
+        "id", "stops", F.when(F.col("entry") % 2 == 1, F.reverse("word")).otherwise(F.col("word")).alias("word")).checkpoint()
 
     def edge(stop: Column, i: Column) -> Column:
         next_stop = F.get("stops", i + 1)
