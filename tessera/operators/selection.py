@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tessera.operators.depths import score_depths
 from tessera.operators.metrics import roc_auc_value
 from tessera.operators.models import class_one_probability
 
@@ -31,9 +32,14 @@ def grid(**axes: Sequence[Any]) -> list[Point]:
     return [dict(zip(names, values)) for values in product(*[axes[n] for n in names])]
 
 
+def rmses_of(pred: DataFrame, predictions: Sequence[str], target_col: str = "target") -> list[float]:
+    """The error of each column of predictions, in one pass."""
+    errors = [F.col(p) - F.col(target_col).cast("double") for p in predictions]
+    return [float(v) for v in pred.agg(*[F.sqrt(F.avg(e * e)) for e in errors]).first()]
+
+
 def rmse_of(pred: DataFrame, target_col: str = "target") -> float:
-    err = F.col("prediction") - F.col(target_col).cast("double")
-    return float(pred.agg(F.sqrt(F.avg(err * err))).collect()[0][0])
+    return rmses_of(pred, ["prediction"], target_col)[0]
 
 
 def auc_of(pred: DataFrame, label_col: str = "label") -> float:
@@ -41,6 +47,15 @@ def auc_of(pred: DataFrame, label_col: str = "label") -> float:
     return roc_auc_value(scored, "p1", label_col, num_bins=0)
 
 
+def aucs_of(pred: DataFrame, scores: Sequence[str], label_col: str = "label") -> list[float]:
+    """The exact ROC AUC of each column of scores."""
+    pred = pred.select(label_col, *scores).persist()
+    try:
+        return [roc_auc_value(pred, score, label_col, num_bins=0) for score in scores]
+    finally:
+        pred.unpersist()
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Concurrent fits: twice the cores (small fits leave cores idle between their
     jobs), at least 4 and at most 32 so the driver is not flooded with jobs."""
@@ -75,6 +90,30 @@ def cross_validate(data: DataFrame, make_estimator: Callable[[Point], Estimator]
     return [sum(per_key[key]) / k for key in keys]
 
 
+def cross_validate_depths(data: DataFrame, make_estimator: Callable[[Point], Estimator], points: Sequence[Point],
+                          metric: Callable[[DataFrame, list[str]], list[float]], folder: str, fold_col: str = "fold", k: int = 5,
+                          parallelism: int | None = None, canonical: Callable[[Point], Point] | None = None) -> list[float]:
+    """``cross_validate`` for single trees and forests: all values of ``max_depth`` share the deepest fit.
+
+    ``metric`` measures several columns of answers on the held-out rows.  The fitted
+    models are saved below ``folder``, a new folder.
+    """
+    canon = canonical or (lambda p: p)
+    keys = [tuple(sorted((name, value) for name, value in canon(p).items() if name != "max_depth")) for p in points]
+    depths = sorted({p["max_depth"] for p in points})
+
+    def one(job: tuple[int, tuple, int]) -> list[float]:
+        number, key, fold = job
+        model = make_estimator({**dict(key), "max_depth": depths[-1]}).fit(data.filter(F.col(fold_col) != fold))
+        scored = score_depths(model, data.filter(F.col(fold_col) == fold), depths, f"{folder}/{number}").drop("features")
+        return metric(scored, [f"depth_{d}" for d in depths])
+
+    jobs = [(i, *job) for i, job in enumerate(product(dict.fromkeys(keys), range(k)))]
+    with ThreadPoolExecutor(max(1, parallelism or default_parallelism(data.sparkSession))) as pool:
+        values = {job[1:]: found for job, found in zip(jobs, pool.map(one, jobs))}
+    return [sum(values[key, fold][depths.index(p["max_depth"])] for fold in range(k)) / k for key, p in zip(keys, points)]
+
+
 def scores_frame(spark: SparkSession, points: Sequence[Point], values: Sequence[float],
                  fields: Sequence[StructField], metric_field: StructField) -> DataFrame:
     """One row per grid point, in grid order, with its mean metric."""

@@ -9,6 +9,7 @@ only reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -21,8 +22,9 @@ from tessera.operators.models import forest_regressor, gbt_regressor, linear_reg
 from tessera.operators.numbering import number_rows
 from tessera.operators.prepare import answers as project_answers
 from tessera.operators.prepare import drop_incomplete, train_test, with_folds
-from tessera.operators.selection import (best_point, cross_validate, default_parallelism, grid, rank_families,
-                                         rmse_of, scores_frame)
+from tessera.operators.penalties import cross_validate_penalties
+from tessera.operators.selection import (best_point, cross_validate, cross_validate_depths, default_parallelism, grid,
+                                         rank_families, rmse_of, rmses_of, scores_frame)
 from tessera.plans import store
 from tessera.plans.drops import latest_typed_lines
 from tessera.plans.inputs import complete_rows, new_run_folder
@@ -46,8 +48,8 @@ def _raw_pipeline(train: DataFrame, estimator) -> PipelineModel:
     return PipelineModel(stages=[prep, estimator.fit(prep.transform(train))])
 
 
-def _scaled_pipeline(train: DataFrame, estimator) -> PipelineModel:
-    prep = numeric_preparation(train, REGRESS_FEATURES, scale=True)
+def _scaled_pipeline(train: DataFrame, estimator, features: Sequence[str] = REGRESS_FEATURES) -> PipelineModel:
+    prep = numeric_preparation(train, features, scale=True)
     return PipelineModel(stages=[prep, estimator.fit(prep.transform(train))])
 
 
@@ -150,21 +152,27 @@ def _estimator(family: str, p: dict):
     return linear_regressor(q["reg_param"], q["elastic_net_param"])
 
 
-def cv_scores(train: DataFrame, family: str, parallelism: int | None = None) -> DataFrame:
-    """Mean 5-fold RMSE at every grid point of one family, on standardized c1..c7.
+def cv_scores(train: DataFrame, family: str, parallelism: int | None = None, features: Sequence[str] = REGRESS_FEATURES,
+              id_col: str = "c0", target: str = "target") -> DataFrame:
+    """Mean 5-fold RMSE at every grid point of one family, on standardized features.
 
     The scaler is fitted once on ``train``; fold fits reuse the persisted
     standardized rows.  (Trees are invariant to the scaling and the linear
     model standardizes internally, so fitting it per fold would change nothing.)
     """
     spark = train.sparkSession
-    folded = with_folds(train)
-    prep = numeric_preparation(folded, REGRESS_FEATURES, scale=True)
-    data = prep.transform(folded).select("features", "target", "fold").persist()
+    folded = with_folds(train, id_col)
+    prep = numeric_preparation(folded, features, scale=True)
+    data = prep.transform(folded).select("features", F.col(target).alias("target"), "fold").persist()
     try:
         points, fields = _family_grid(family)
-        values = cross_validate(data, lambda p: _estimator(family, p), points, rmse_of,
-                                parallelism=parallelism, canonical=_linear_l1 if family == "linear" else None)
+        if family == "linear":
+            values = cross_validate_penalties(data, [(p["reg_param"], p["elastic_net_param"]) for p in points])
+        elif family == "forest":
+            values = cross_validate_depths(data, lambda p: _estimator(family, p), points, rmses_of,
+                                           new_run_folder(spark, "cross_validation"), parallelism=parallelism)
+        else:  # each round of boosting learns from the errors of whole trees, so depths share nothing
+            values = cross_validate(data, lambda p: _estimator(family, p), points, rmse_of, parallelism=parallelism)
     finally:
         data.unpersist()
     return scores_frame(spark, points, values, fields, StructField("mean_rmse", DoubleType()))
@@ -214,15 +222,26 @@ def tuned_model(spark: SparkSession, root: str, family: str, scores: DataFrame |
     return _scaled_pipeline(_train_test(spark, root)[0], _estimator(family, _best(scores, family)))
 
 
-def held_out_rmse(spark: SparkSession, root: str, models: dict[str, PipelineModel]) -> DataFrame:
+def held_out_rmse(test: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """``family`` and ``test_rmse`` of each model on the held-out rows."""
-    test = _train_test(spark, root)[1].persist()
+    test = test.persist()
     try:
         rows = [(family, M.rmse(_predict(model, test, ["target"]), "prediction", "target").first()["rmse"])
                 for family, model in models.items()]
     finally:
         test.unpersist()
-    return spark.createDataFrame(rows, "family string, test_rmse double")
+    return test.sparkSession.createDataFrame(rows, "family string, test_rmse double")
+
+
+def _write_leaderboard(scores: dict[str, DataFrame], models: dict[str, PipelineModel], test: DataFrame, chosen: str,
+                       path: str) -> None:
+    """Each family's cross-validated and held-out error, and its grid scores, beside the answers in ``path``."""
+    means = test.sparkSession.createDataFrame([(f, _best(scores[f], f)["mean_rmse"], f == chosen) for f in FAMILIES],
+                                              "family string, mean_rmse double, chosen boolean")
+    (means.join(held_out_rmse(test, models), "family").select("family", "mean_rmse", "test_rmse", "chosen")
+     .write.mode("errorifexists").parquet(f"{path}_leaderboard"))
+    for name, table in scores.items():
+        table.write.mode("errorifexists").parquet(f"{path}_grid_{name}")
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +249,7 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
     Reports only: the family that scores new rows is chosen by cross-validation.
     """
-    return rank_families(held_out_rmse(spark, root, {f: tuned_model(spark, root, f) for f in FAMILIES}))
+    return rank_families(held_out_rmse(_train_test(spark, root)[1], {f: tuned_model(spark, root, f) for f in FAMILIES}))
 
 
 def compare_models_reg(spark: SparkSession, root: str) -> DataFrame:
@@ -288,15 +307,50 @@ def regress_table(spark: SparkSession, root: str, out_path: str | None = None) -
     answers = project_answers(_predict(model, complete_rows(spark, root, "reg_score"), ["c0"]), "c0", "prediction")
     write_csv(answers, path)
     models = {f: model if f == family else tuned_model(spark, root, f, scores[f]) for f in FAMILIES}
-    means = spark.createDataFrame([(f, _best(scores[f], f)["mean_rmse"], f == family) for f in FAMILIES],
-                                  "family string, mean_rmse double, chosen boolean")
-    (means.join(held_out_rmse(spark, root, models), "family").select("family", "mean_rmse", "test_rmse", "chosen")
-     .write.mode("errorifexists").parquet(f"{path}_leaderboard"))
-    for name, table in scores.items():
-        table.write.mode("errorifexists").parquet(f"{path}_grid_{name}")
+    _write_leaderboard(scores, models, _train_test(spark, root)[1], family, path)
     return read_answers(spark, path, ANSWER_SCHEMA)
 
 
+def regress(train: DataFrame, new: DataFrame, id_col: str, features: Sequence[str], target: str, out_path: str) -> DataFrame:
+    """The regression job on the caller's own tables, whatever their columns are called.
+
+    Incomplete rows are dropped from both.  The three families are tuned on the
+    training side of ``train``; the one with the least cross-validated error predicts
+    every row of ``new``.  ``out_path``, a new folder, gets the id and the prediction as
+    header-less CSV.  Beside it are the fitted pipeline (``<folder>_model``), each
+    family's errors (``<folder>_leaderboard``), its grid scores
+    (``<folder>_grid_<family>``) and ``<folder>_scored``: the rows of ``new`` with
+    ``prediction``, which is returned.
+    """
+    spark = train.sparkSession
+    store.refuse_existing(spark, out_path)
+    # Own names for the columns that are learned from, so that no name clashes.
+    names = [f"x{i}" for i in range(len(features))]
+    known = drop_incomplete(train.select(F.col(id_col).alias("id"), *[F.col(f).alias(n) for f, n in zip(features, names)],
+                                         F.col(target).cast("double").alias("target")))
+    side, test = train_test(known, "id")
+    scores = {f: cv_scores(side, f, features=names, id_col="id") for f in FAMILIES}
+    best = chosen_family(scores)
+    models = {f: _scaled_pipeline(side.select(*names, "target"), _estimator(f, _best(scores[f], f)), names) for f in FAMILIES}
+    models[best].write().save(f"{out_path}_model")
+    rows = drop_incomplete(new, [id_col, *features])
+    kept = [F.col(c).alias(f"kept_{i}") for i, c in enumerate(rows.columns)]
+    scored = models[best].transform(rows.select(*kept, *[F.col(f).alias(n) for f, n in zip(features, names)]))
+    (scored.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(rows.columns) if c != "prediction"],
+                   F.col("prediction").cast("double")).write.mode("errorifexists").parquet(f"{out_path}_scored"))
+    scored = spark.read.parquet(f"{out_path}_scored")
+    write_csv(project_answers(scored, id_col, "prediction"), out_path)
+    _write_leaderboard(scores, models, test, best, out_path)
+    return scored
+
+
+def regress_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """The regression job from delivered files: learn from their labelled lines, answer the others."""
+    scored = regress(_delivered_rows(spark, root), drop_incomplete(latest_typed_lines(spark, root, "reg_score")),
+                     "c0", REGRESS_FEATURES, "target", new_run_folder(spark, "regress_files"))
+    return scored.select("file_name", "line_no", "c0", "prediction")
+
+
 def regress_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Errors of the tuned families and which one answered, as the regression job writes them."""
     path = new_run_folder(spark, "regress_table")

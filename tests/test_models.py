@@ -5,8 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.ml import PipelineModel
+
+from tessera.operators import models, penalties, selection
+from tessera.operators.models import categorical_preparation
+from tessera.operators.prepare import with_folds
 from tessera.plans import classification, clustering, regression
 from tessera.plans.inputs import training_side
+from tessera.sources.csv_io import write_csv
+from tessera.sources.tables import REGRESS_FEATURES
 
 
 def test_least_squares_matches_numpy(spark, sf001):
@@ -35,10 +42,52 @@ def test_batch_scoring_survives_unseen_categories(spark, sf001):
     assert scored.filter("prediction NOT IN (0.0, 1.0)").count() == 0
 
 
-def test_tree_grid_ignores_bins(spark, sf0001):
-    scores = classification.grid_search_cv_tree(spark, sf0001).toPandas()
-    assert len(scores) == 15
-    assert (scores.groupby("max_depth")["mean_auc"].nunique() == 1).all()
+def _folded(spark, root, feed, prepare):
+    rows = with_folds(training_side(spark, root, feed))
+    return prepare(rows).transform(rows).persist()
+
+
+def test_trees_cut_at_a_depth_score_like_shallower_fits(spark, sf0001, scratch):
+    data = _folded(spark, sf0001, "cat_train", lambda rows: categorical_preparation(rows, ["c1", "c2", "c3", "c5", "c9"]))
+    data = data.select("features", data["label"].cast("double").alias("label"), "fold")
+    for family in (models.decision_tree, models.forest_classifier):
+        points = selection.grid(max_depth=[1, 3, 5], max_bins=[4, 8])
+        found = selection.cross_validate_depths(data, lambda p: family(**p), points, selection.aucs_of,
+                                                f"{scratch}/{family.__name__}", k=2)
+        assert found == pytest.approx(selection.cross_validate(data, lambda p: family(**p), points, selection.auc_of, k=2), abs=1e-12)
+
+
+def test_forests_cut_at_a_depth_score_like_shallower_fits(spark, sf0001, scratch):
+    data = _folded(spark, sf0001, "reg_train", lambda rows: models.numeric_preparation(rows, REGRESS_FEATURES))
+    points = selection.grid(max_depth=[2, 4, 7], max_bins=[4, 28])
+    found = selection.cross_validate_depths(data, lambda p: models.forest_regressor(**p), points, selection.rmses_of, scratch + "/f", k=2)
+    assert found == pytest.approx(
+        selection.cross_validate(data, lambda p: models.forest_regressor(**p), points, selection.rmse_of, k=2), rel=1e-9)
+
+
+def test_penalties_from_sums_score_like_separate_fits(spark, sf0001):
+    data = _folded(spark, sf0001, "reg_train", lambda rows: models.numeric_preparation(rows, REGRESS_FEATURES))
+    points = [(0.0, 0.0), (0.5, 0.0), (0.3, 0.5), (1.0, 1.0), (90.0, 0.7)]
+    wanted = selection.cross_validate(data, lambda p: models.linear_regressor(*p["at"]), [{"at": p} for p in points], selection.rmse_of)
+    assert penalties.cross_validate_penalties(data, points) == pytest.approx(wanted, rel=1e-4)
+
+
+def test_penalised_fit_of_one_column_has_its_closed_form():
+    x, y = np.array([1.0, 2.0, 4.0, 7.0]), np.array([3.0, 1.0, 5.0, 9.0])
+    rows = np.column_stack([np.ones(4), x, np.full(4, 2.0), y])  # the second column is constant
+    for reg, l1 in ((0.0, 0.0), (0.4, 0.0), (0.4, 1.0), (50.0, 0.5)):
+        r, sy = np.corrcoef(x, y)[0, 1], y.std()
+        slope = np.sign(r) * max(abs(r) - reg * l1 / sy, 0) / (1 + reg * (1 - l1) / sy) * sy / x.std()
+        assert penalties.elastic_net(rows.T @ rows, reg, l1) == pytest.approx([y.mean() - slope * x.mean(), slope, 0.0])
+
+
+def test_best_point_and_families_with_ties(spark):
+    scores = spark.createDataFrame([(3, 8, 2.0), (3, 4, 1.0 + 1e-13), (5, 4, 1.0), (4, 4, 2.0)], "max_depth int, max_bins int, rmse double")
+    order = ["max_depth", "max_bins"]
+    assert tuple(selection.best_point(scores, "rmse", order, larger_is_better=False).first())[:2] == (3, 4)
+    assert tuple(selection.best_point(scores, "rmse", order, larger_is_better=True).first())[:2] == (3, 8)
+    board = selection.rank_families(spark.createDataFrame([("gbt", 2.0), ("forest", 2.0), ("linear", 1.0)], "family string, test_rmse double"))
+    assert {r["family"]: r["rank"] for r in board.collect()} == {"linear": 1, "forest": 2, "gbt": 3}
 
 
 def test_ensembles_quality(spark, sf001):
@@ -66,15 +115,22 @@ def test_feature_importances_are_shares(spark, sf0001):
         assert part["importance"].sum() == pytest.approx(1.0)
 
 
-def test_regression_job_and_rescoring(spark, sf0001, scratch):
+@pytest.fixture()
+def small_grids(monkeypatch):
+    monkeypatch.setattr(regression, "TREE_DEPTHS", [3, 5])
+    monkeypatch.setattr(regression, "TREE_BINS", [8])
+
+
+def test_regression_job_and_rescoring(spark, sf0001, scratch, small_grids):
     out = f"{scratch}/estimates"
     answers = regression.regress_table(spark, sf0001, out_path=out)
     scoring_rows = spark.read.parquet(f"{sf0001}/reg_score.parquet").dropna()
     assert answers.count() == scoring_rows.count()
-    board = {r["family"]: r["rank"] for r in spark.read.parquet(f"{out}_leaderboard").collect()}
-    assert set(board) == {"forest", "gbt", "linear"} and sorted(board.values()) == [1, 2, 3]
-    model = regression.regressor_model(spark, sf0001)
+    board = {r["family"]: r for r in spark.read.parquet(f"{out}_leaderboard").collect()}
+    chosen = [f for f in board if board[f]["chosen"]]
+    assert set(board) == {"forest", "gbt", "linear"} and chosen == [min(board, key=lambda f: board[f]["mean_rmse"])]
     held_out = regression._train_test(spark, sf0001)[1]
+    model = PipelineModel.load(regression.regressor_path(spark, sf0001))
     pred = model.transform(held_out).select("target", "prediction").toPandas()
     assert (pred["prediction"] - pred["target"]).abs().median() <= 150
     # Ids repeat, so rows are matched as sorted (id, prediction) pairs.
@@ -83,3 +139,21 @@ def test_regression_job_and_rescoring(spark, sf0001, scratch):
     assert len(again) == len(first)
     for (id_a, p_a), (id_b, p_b) in zip(first, again):
         assert id_a == id_b and p_a == pytest.approx(p_b, rel=1e-9)
+
+
+def test_regression_of_own_files(spark, sf0001, scratch, small_grids):
+    """CSV files under other column names, one of them clashing with a column that models add."""
+    tables = {}
+    for feed, target in (("reg_train", ", amount double"), ("reg_score", "")):
+        rows = spark.read.parquet(f"{sf0001}/{feed}.parquet")
+        write_csv(rows, f"{scratch}/{feed}")
+        tables[feed] = spark.read.schema(f"who string, features int, prediction int, b int, c int, d int, e int, f int{target}").csv(f"{scratch}/{feed}")
+    names = tables["reg_score"].columns[1:]
+    scored = regression.regress(tables["reg_train"], tables["reg_score"], "who", names, "amount", f"{scratch}/out")
+    wanted = regression.regress_table(spark, sf0001)
+    found = sorted(map(tuple, scored.select("who", "prediction").collect()))
+    assert [i for i, _ in found] == [i for i, _ in sorted(map(tuple, wanted.collect()))]
+    assert [p for _, p in found] == pytest.approx([p for _, p in sorted(map(tuple, wanted.collect()))], rel=1e-6)
+    assert spark.read.csv(f"{scratch}/out").count() == len(found)
+    with pytest.raises(FileExistsError):
+        regression.regress(tables["reg_train"], tables["reg_score"], "who", names, "amount", f"{scratch}/out")
