@@ -12,7 +12,10 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.numbering import number_rows
+from tessera.operators.numbering import number_rows, text_ranges
+
+# The most frequent values of a column, which go to every task when rows are encoded.
+FREQUENT_VALUES = 1_000
 
 
 def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -26,8 +29,8 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(*cols).unpivot([], list(cols), "column_name", "value")
     counts = (long.filter(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    # Rare values are many: they are numbered in buckets by their first letters.
-    counts = number_rows(counts, ["column_name"], F.struct(-F.col("count"), F.substring("value", 1, 4)),
+    # Rare values are many and may all begin alike: they are numbered range by range.
+    counts = number_rows(counts, ["column_name"], F.struct(-F.col("count"), text_ranges(counts, "value")),
                          [F.desc("count"), F.asc("value")], "idx")
     return counts.select("column_name", "value", F.col("idx").cast("int"), F.col("count").cast("long"))
 
@@ -65,40 +68,35 @@ def indexers_from_vocabulary(vocab: DataFrame, cols: Sequence[str], out_cols: Se
     return indexers_from_labels(collect_labels(vocab, cols), cols, out_cols, unseen)
 
 
-def block_layout(labels: Sequence[Sequence[str]], spare_slot: bool) -> tuple[list[int], list[int], int]:
-    """Widths and offsets of the one-hot blocks laid side by side, and total width."""
-    widths = [len(lab) + (1 if spare_slot else 0) for lab in labels]
-    offsets, total = [], 0
-    for w in widths:
-        offsets.append(total)
-        total += w
-    return widths, offsets, total
-
+def encoded_values(df: DataFrame, id_col: str, cols: Sequence[str], vocab: DataFrame, *, spare_slot: bool) -> DataFrame:
+    """One row per input row and column: where its value is set in one-hot blocks laid side by side.
 
-def indicator_positions(df: DataFrame, id_col: str, cols: Sequence[str], labels: Sequence[Sequence[str]],
-                        *, spare_slot: bool) -> DataFrame:
-    """One row per input row and column: the set slot of the joined one-hot vector.
+    Returns ``(id, column_name, slot, position, unseen, block_width, width)``: the slot
+    in the column's own block, and the position among all blocks, ``width`` wide in
+    all.  With ``spare_slot`` each block has one more slot, at its end, for values
+    outside the vocabulary and nulls; without, such a value is an error.
 
-    ``position = offset + idx``, where a column's offset is the total width of the
-    blocks before it; with ``spare_slot`` each block has one more slot, at its end,
-    for values outside the vocabulary.  Returns
-    ``(id, column_name, position, unseen, width)``.  Map-only: the vocabulary is
-    applied inside the indexer, no join or shuffle.
+    Rows are joined with the vocabulary, which may be of any size.  Its frequent
+    values, a bounded number a column, are broadcast, so only rows with rare values
+    are shuffled and no key among them is hot.  ``vocab`` is read several times and
+    should be saved.
     """
-    idx_cols = [f"__idx_{c}" for c in cols]
-    indexed = df.select(id_col, *cols)
-    for model in indexers_from_labels(labels, cols, idx_cols, "keep" if spare_slot else "error"):
-        indexed = model.transform(indexed)
-    widths, offsets, total = block_layout(labels, spare_slot)
-    entries = [
-        F.struct(F.lit(c).alias("column_name"),
-                 (F.lit(off) + F.col(ic).cast("int")).alias("position"),
-                 (F.col(ic).cast("int") == F.lit(len(lab))).alias("unseen"))
-        for c, ic, off, lab in zip(cols, idx_cols, offsets, labels)
-    ]
-    return (indexed.select(F.col(id_col), F.explode(F.array(*entries)).alias("e"))
-            .select(id_col, "e.column_name", F.col("e.position").cast("int").alias("position"),
-                    "e.unseen", F.lit(total).cast("int").alias("width")))
+    # One row a column.
+    sizes = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    widths = [sizes.get(c, 0) + int(spare_slot) for c in cols]
+    blocks = F.create_map(*[x for i, c in enumerate(cols) for x in (
+        F.lit(c), F.struct(F.lit(widths[i]).alias("width"), F.lit(sum(widths[:i])).alias("offset")))])
+    long = df.select(F.col(id_col).alias("_id"), *cols).unpivot(["_id"], list(cols), "column_name", "value")
+    keys, known = ["column_name", "value"], vocab.select("column_name", "value", "idx")
+    tried = long.join(F.broadcast(known.filter(F.col("idx") < FREQUENT_VALUES)), keys, "left")
+    rare = tried.filter("idx is null").drop("idx").join(known.filter(F.col("idx") >= FREQUENT_VALUES), keys, "left")
+    rows = tried.filter("idx is not null").unionByName(rare).withColumn("_block", blocks[F.col("column_name")])
+    spare = F.col("_block.width") - 1 if spare_slot else F.raise_error(
+        F.concat(F.lit("a value outside the vocabulary of "), "column_name")).cast("int")
+    slot = F.coalesce("idx", spare).cast("int")
+    return rows.select(F.col("_id").alias(id_col), "column_name", slot.alias("slot"),
+                       (F.col("_block.offset") + slot).cast("int").alias("position"), F.col("idx").isNull().alias("unseen"),
+                       F.col("_block.width").cast("int").alias("block_width"), F.lit(sum(widths)).cast("int").alias("width"))
 
 
 def scaler_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -13,6 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges of texts to number separately; each costs a comparison in one expression.
+RANGES = 256
+
+
+def text_ranges(rows: DataFrame, text: str, ranges: int = RANGES) -> Column:
+    """The number of the range that holds ``text``, such that ranges hold similar numbers of distinct rows.
+
+    The cuts between ranges are the texts with the smallest hashes, a sample that
+    rereading the rows does not change.  Long common beginnings do no harm.
+    """
+    sample = rows.filter(F.col(text).isNotNull()).orderBy(F.xxhash64(text), text).limit(ranges - 1).select(text)
+    cuts = sorted({r[0] for r in sample.collect()})
+
+    def search(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(F.col(text) < cuts[middle], search(first, middle)).otherwise(search(middle + 1, last))
+
+    return search(0, len(cuts))
+
+
 def number_rows(rows: DataFrame, groups: list[str], bucket: Column, order: list[Column], name: str) -> DataFrame:
     """``rows`` with ``name``: 0, 1, 2, ... within each group, ordered by bucket and then by ``order``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as feat
-from tessera.plans.inputs import clean_points, complete_rows
+from tessera.plans.inputs import clean_points, complete_rows, work_root
 from tessera.sources.tables import CAT_COLUMNS, CLASSIFY_FEATURES, CLUSTER_FEATURES, REGRESS_FEATURES
 
 
@@ -19,38 +19,32 @@ def string_index_cat(spark: SparkSession, root: str) -> DataFrame:
     return feat.fit_vocabulary(complete_rows(spark, root, "cat_train"), CAT_COLUMNS)
 
 
-def _labels(spark: SparkSession, root: str, cols: list[str]) -> list[list[str]]:
-    vocab = feat.fit_vocabulary(complete_rows(spark, root, "cat_train"), cols)
-    return feat.collect_labels(vocab, cols)
+def _vocabulary(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
+    """The training vocabulary, saved for the run because encoding reads it more than once."""
+    work_root(spark)
+    return feat.fit_vocabulary(complete_rows(spark, root, "cat_train"), cols).checkpoint()
 
 
 def one_hot_cat(spark: SparkSession, root: str) -> DataFrame:
     """Per complete training row and column: the set slot of its own indicator block."""
-    rows = complete_rows(spark, root, "cat_train")
-    labels = _labels(spark, root, CAT_COLUMNS)
-    frames = feat.indicator_positions(rows, "c0", CAT_COLUMNS, labels, spare_slot=False)
-    widths = F.create_map(*[x for c, lab in zip(CAT_COLUMNS, labels) for x in (F.lit(c), F.lit(len(lab)))])
-    offsets = dict(zip(CAT_COLUMNS, feat.block_layout(labels, False)[1]))
-    offset_map = F.create_map(*[x for c in CAT_COLUMNS for x in (F.lit(c), F.lit(offsets[c]))])
-    return frames.select("c0", "column_name",
-                         (F.col("position") - offset_map[F.col("column_name")]).cast("int").alias("slot"),
-                         widths[F.col("column_name")].cast("int").alias("width"))
+    found = feat.encoded_values(complete_rows(spark, root, "cat_train"), "c0", CAT_COLUMNS,
+                                _vocabulary(spark, root, CAT_COLUMNS), spare_slot=False)
+    return found.select("c0", "column_name", "slot", F.col("block_width").alias("width"))
 
 
 def encode_categoricals_cat(spark: SparkSession, root: str) -> DataFrame:
     """Positions in the joined indicator vector of the twenty classifier columns."""
-    rows = complete_rows(spark, root, "cat_train")
-    labels = _labels(spark, root, CLASSIFY_FEATURES)
-    return (feat.indicator_positions(rows, "c0", CLASSIFY_FEATURES, labels, spare_slot=False)
-            .select("c0", "column_name", "position", "width"))
+    found = feat.encoded_values(complete_rows(spark, root, "cat_train"), "c0", CLASSIFY_FEATURES,
+                                _vocabulary(spark, root, CLASSIFY_FEATURES), spare_slot=False)
+    return found.select("c0", "column_name", "position", "width")
 
 
 def apply_fitted_features_cat_score(spark: SparkSession, root: str) -> DataFrame:
     """Scoring rows encoded with the training vocabularies; unseen values take the
     spare last slot of their block instead of failing."""
-    labels = _labels(spark, root, CLASSIFY_FEATURES)
-    rows = complete_rows(spark, root, "cat_score")
-    return feat.indicator_positions(rows, "c0", CLASSIFY_FEATURES, labels, spare_slot=True)
+    found = feat.encoded_values(complete_rows(spark, root, "cat_score"), "c0", CLASSIFY_FEATURES,
+                                _vocabulary(spark, root, CLASSIFY_FEATURES), spare_slot=True)
+    return found.select("c0", "column_name", "position", "unseen", "width")
 
 
 def unseen_categories_cat_score(spark: SparkSession, root: str) -> DataFrame:

@@ -82,3 +82,27 @@ def test_vocabulary_has_no_size_limit(spark):
     rows = spark.range(250_000).selectExpr("concat('v', id) AS c").unionByName(spark.sql("SELECT 'v7' AS c"))
     labels = collect_labels(fit_vocabulary(rows, ["c"]), ["c"])[0]
     assert len(labels) == 250_000 and labels[0] == "v7" and labels[1:] == sorted(labels[1:])
+
+
+def test_long_vocabularies_are_numbered_in_many_tasks(spark):
+    from tessera.operators.numbering import text_ranges
+
+    rows = spark.range(1_000_000).select(F.concat(F.lit("ct-train-"), "id").alias("value"))
+    sizes = [r["count"] for r in rows.groupBy(text_ranges(rows, "value").alias("range")).count().collect()]
+    assert len(sizes) == 256 and max(sizes) < 40_000
+
+
+def test_encoding_with_rare_and_unseen_values(spark, monkeypatch):
+    from tessera.operators import features
+
+    monkeypatch.setattr(features, "FREQUENT_VALUES", 2)
+    rows = spark.createDataFrame([(i, v, "x") for i, v in enumerate("aaaabbbccde")], "value int, c string, d string")
+    new = spark.createDataFrame([(1, "e", "x"), (2, "a", "y"), (3, "?", "x"), (4, None, "x")], "value int, c string, d string")
+    vocab = features.fit_vocabulary(rows, ["c", "d"])
+    found = features.encoded_values(new, "value", ["c", "d"], vocab, spare_slot=True).collect()
+    assert {(r["value"], r["column_name"]): (r["position"], r["unseen"]) for r in found} == {
+        (1, "c"): (4, False), (2, "c"): (0, False), (3, "c"): (5, True), (4, "c"): (5, True),
+        (1, "d"): (6, False), (2, "d"): (7, True), (3, "d"): (6, False), (4, "d"): (6, False)}
+    assert {r["width"] for r in found} == {8} and features.encoded_values(rows, "value", ["c"], vocab, spare_slot=False).count() == 11
+    with pytest.raises(Exception, match="outside the vocabulary"):
+        features.encoded_values(new, "value", ["c"], vocab, spare_slot=False).collect()
