@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -103,15 +104,16 @@ def word_encoder(tokenizer) -> Callable[[list[str]], Iterator[Sequence[int]]]:
     Letters and the marks after them are separate pre-tokens, whose last token
     carries the word-end sign.  So the distinct ones are encoded as one text and
     cut at those signs, several times faster than word by word.  All other words
-    are encoded alone.
+    are encoded alone, and so are those that the tokenizer's normalisation changes:
+    it may split a letter into a letter and a mark.
     """
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, number in tokenizer.get_vocab().items():
         ends[number] = token.endswith("</w>")
 
     def encode(words: list[str]) -> Iterator[Sequence[int]]:
-        split = [m.groups() if (m := PLAIN_WORD.fullmatch(w)) and m[1].isalpha() and m[1].lower().isalpha() else None
-                 for w in words]
+        split = [m.groups() if (m := PLAIN_WORD.fullmatch(w)) and m[1].isalpha() and m[1].lower().isalpha()
+                 and unicodedata.is_normalized("NFC", w) else None for w in words]
         parts = list(dict.fromkeys(part for pair in split if pair for part in pair if part))
         found: dict[str, list[int]] = {"": []}
         if parts:
@@ -127,23 +129,35 @@ def word_encoder(tokenizer) -> Callable[[list[str]], Iterator[Sequence[int]]]:
     return encode
 
 
+class WordIds:
+    """The ids of words, learned once in each Python worker and kept for its later tasks."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary, self._table = vocabulary, None
+
+    def table(self) -> PieceTable:
+        if self._table is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            from tokenizers import Tokenizer
+            self._table = PieceTable(word_encoder(Tokenizer.from_str(self.vocabulary)))
+        return self._table
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, text: str = "text",
                   doc_id: str = "doc_id") -> DataFrame:
     """Pieces of at most ``window`` tokens: ``start`` and ``length`` in the document's ids, their
     CRC-32 as little-endian unsigned 32-bit numbers, and the document's number of ids.
 
     The tokenizer must drop white space, as then every word is encoded by itself,
-    and mark word ends with ``</w>``.
+    and mark word ends with ``</w>``.  A null text is empty and has the end's id alone.
+    Repeated rows are cut each by itself; other columns are left out.
     """
     id_field = docs.schema[doc_id].dataType.simpleString()
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # vocabulary-sized
+        shared = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))  # vocabulary-sized
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(shared.value)
-        table = PieceTable(word_encoder(tokenizer))
+        table = shared.value.table()
         for batch in batches:
             for part in text_slices(batch, "_text", 8 << 20):
                 words = pc.ascii_split_whitespace(part.column("_text"))

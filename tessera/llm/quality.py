@@ -140,7 +140,7 @@ class Model:
                 if not shorter:
                     found[rows] += np.log(ALPHABET)
                     break
-                value, known = self.p[shorter](grams) if shorter in self.p else (0, np.zeros(len(grams), bool))
+                value, known = self.p[shorter](grams) if shorter in self.p else (np.zeros(len(grams)), np.zeros(len(grams), bool))
                 if known.all():
                     found[rows] -= value
                     break

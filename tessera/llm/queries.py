@@ -59,9 +59,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs again anywhere in the corpus."""
-    cut = repeats.remove_repeats(read_documents(spark, root).select("doc_id", "text"), least=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """Remove every string of 400 bytes that occurs again anywhere in the corpus.
+
+    ``text`` is the document without repeated passages of over 50 words, which may be shorter.
+    """
+    cut = repeats.remove_repeats_and_passages(read_documents(spark, root).select("doc_id", "text"), least=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.col("cleaned").alias("text"))
 
 
 def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,28 @@ def test_repeats_match_brute_force(spark, limits):
     assert [(bytes(r["kept"]), r["n_removed"]) for r in found] == _brute(texts, 20)
 
 
+@pytest.mark.parametrize("limits", [{}, {"most_anchor_bytes": 60, "block_bytes": 500}])
+def test_repeated_passages_by_words(spark, limits):
+    """Passages of 51 words go and those of 50 stay; longer repeated strings are found as by a search of their own."""
+    rng = random.Random(6)
+
+    def word():
+        return "".join(rng.choice("abcdeé") for _ in range(rng.randint(2, 6)))
+
+    def own():
+        return " ".join(f"{word()}{rng.randrange(10**6)}" for _ in range(20))
+
+    passages = [" ".join(word() for _ in range(n)) for n in (51, 50, 90, 30, 51)]
+    texts = [f"{own()} {p} {own()}" for p in passages for _ in range(3)] + [None, "", f"{passages[2]} {passages[2]}"]
+    found = repeats.remove_repeats_and_passages(_docs(spark, texts), least=250, passage_bytes=60, **limits).orderBy("doc_id").collect()
+    assert [(bytes(r["kept"]), r["n_removed"]) for r in found] == _brute(texts, 250)
+    for row, text in zip(found, texts[:15]):
+        passage = passages[row["doc_id"] // 3]
+        assert (passage in row["cleaned"]) == (len(passage.split()) <= 50)
+        assert text.startswith(row["cleaned"][:30]) and text.endswith(row["cleaned"][-30:])
+    assert [r["cleaned"].strip() for r in found[15:]] == ["", "", ""]
+
+
 def test_repeats_leave_whole_characters(spark):
     texts = ["é" + "b" * 30 + "éx", "à" + "b" * 30 + "ày"]
     for row in repeats.remove_repeats(_docs(spark, texts), least=20, whole_characters=True).collect():

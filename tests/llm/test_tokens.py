@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm import byte_pairs, fingerprints, lattice, packing, quality, queries, quotations, shards
 
@@ -185,3 +187,22 @@ def test_repeated_lines_do_not_hide_the_quoted_message(spark):
     rows = spark.createDataFrame([(None, turn, text) for turn, text in talk.items()], "conv_id long, turn long, text string")
     found = {r["turn"]: r["reply_to"] for r in quotations.rebuild(rows).collect()}
     assert found == {0: None, 1: None, 2: 1, 3: None, 4: None, 5: 4, 6: None, 7: None, 8: 6, 5_000: 0}
+
+
+def test_packed_ids_of_every_letter(spark):
+    """Letters that the tokenizer's normalisation splits are encoded like all others."""
+    letters = [chr(c) for c in range(0x80, 0x20000) if chr(c).isalpha() and not 0x3400 <= c <= 0xD7FF]
+    texts = [" ".join(f"a{c}b {c}." for c in letters[at:at + 500]) for at in range(0, len(letters), 500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = f"{FOLDER}/word_bpe_49k.json"
+    whole = Tokenizer.from_file(path)
+    found = packing.cut_documents(docs, path, end_id=1, window=1 << 20).collect()
+    wanted = {i: np.array([*whole.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["ids_crc32"] for r in found} == {i: zlib.crc32(ids) for i, ids in wanted.items()}
+
+
+def test_quality_without_trusted_text(spark):
+    docs = spark.createDataFrame([(1, "en", "some text"), (2, "en", None)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    scored = quality.score_unseen(docs, labels).checkpoint()
+    assert [r["kept"] for r in quality.judge(scored, quality.thresholds(scored, labels)).collect()] == [True, True]
