@@ -41,8 +41,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages they share; those with nothing left go."""
-    cut = repeats.remove_repeats(docs, whole_characters=True)
+    """Documents without the passages of over 50 words they share; those with nothing left go."""
+    cut = repeats.remove_repeats(docs, least=repeats.PASSAGE_BYTES, least_words=repeats.PASSAGE_WORDS, whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (cut.filter("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
