@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_BYTES = 400
-# Passages of over 50 words; hardly any 51 words of prose are shorter than these bytes.
-PASSAGE_WORDS, PASSAGE_BYTES = 51, 150
+# Passages of over 50 words; in prose one in a hundred of 51 words is shorter than these bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 240
 # Bytes of text compared in one task, and bytes with one anchor beyond which its
 # windows are counted by their digests instead.
 BLOCK_BYTES, MOST_ANCHOR_BYTES = 1 << 19, 1 << 20
@@ -189,7 +189,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _text_key(text: str) -> Column:
-    return F.xxhash64(F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text", doc_id: str = "doc_id",
@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text"
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("_id"), _text_key(text).alias("_key"),
-                        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
+                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_text"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,42 +285,6 @@ def _counted_windows(pieces: DataFrame, least: int, id_type: str) -> DataFrame:
             .select("_id", "_key", "from", (F.col("from") + least).alias("until")))
 
 
-def long_stretches(docs: DataFrame, spans: DataFrame, least: int, wanted: int, text: str = "text",
-                   doc_id: str = "doc_id") -> DataFrame:
-    """Stretches of ``wanted`` bytes or more in which every string of ``least`` bytes repeats: ``at`` (the
-    document's ``_id`` and ``_key``, and the byte where the stretch begins) and ``text``, in bytes.
-
-    A longer repeated string lies within one of them, so it need not be sought elsewhere.
-    """
-    id_type = docs.schema[doc_id].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, firsts, pieces = [], [], []
-            for row, (value, own) in enumerate(zip(batch.column("_text"), batch.column("_spans"))):
-                value, (begins, ends) = value.as_py(), _stretches(own.as_py(), least, len(value.as_buffer()))
-                for a, b in zip(begins.tolist(), ends.tolist()):
-                    if b - a >= wanted:
-                        rows.append(row)
-                        firsts.append(a)
-                        pieces.append(value[a:b])
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(rows), batch.column("_key").take(rows), pa.array(firsts, pa.int64()),
-                 pa.array(pieces, pa.binary())], ["_id", "_key", "first", "text"])
-
-    texts = docs.select(F.col(doc_id).alias("_id"), _text_key(text).alias("_key"), F.col(text).cast("binary").alias("_text"))
-    found = _with_spans(texts, spans).select("_id", "_key", "_text", "_spans").filter("_spans is not null").mapInArrow(
-        cut, f"_id {id_type}, _key long, first long, text binary")
-    return found.select(F.struct("_id", "_key", "first").alias("at"), "text")
-
-
-def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    merged = (spans.groupBy(F.col("_id").alias("_of"), F.col("_key").alias("_in"))
-              .agg(F.collect_set(F.struct(*[c for c in spans.columns if c not in ("_id", "_key")])).alias("_spans")))
-    return rows.join(merged, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")), "left")
-
-
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text", doc_id: str = "doc_id",
                    whole_characters: bool = False, least_words: int = 0, **limits: int) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -332,44 +296,20 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text"
     whole words go, a stretch being text whose every string of ``least`` bytes
     repeats.  Own columns of these names are replaced.
     """
-    return cut_spans(docs, repeated_spans(docs, least, text, doc_id, **limits), least, text, doc_id, whole_characters, least_words)
-
-
-def remove_repeats_and_passages(docs: DataFrame, least: int = LEAST_BYTES, passage_bytes: int = PASSAGE_BYTES,
-                                passage_words: int = PASSAGE_WORDS, text: str = "text", doc_id: str = "doc_id",
-                                **limits: int) -> DataFrame:
-    """``remove_repeats``, and ``cleaned``: the text without repeated passages of ``passage_words`` words.
-
-    Passages are sought as strings of ``passage_bytes``, at most ``least``; the
-    strings of ``least`` bytes are then sought only where these lie side by side.
-    """
-    short = repeated_spans(docs, passage_bytes, text, doc_id, **limits).checkpoint()
-    long = repeated_spans(long_stretches(docs, short, passage_bytes, least, text, doc_id), least, "text", "at", **limits)
-    long = long.select("_id.*", "from", "until").select("_id", "_key", (F.col("from") + F.col("first")).alias("from"),
-                                                        (F.col("until") + F.col("first")).alias("until"))
-    both = short.withColumn("short", F.lit(True)).unionByName(long.withColumn("short", F.lit(False)))
-    return cut_spans(docs, both, least, text, doc_id, passages=(passage_bytes, passage_words))
-
-
-def cut_spans(docs: DataFrame, spans: DataFrame, least: int, text: str, doc_id: str, whole_characters: bool = False,
-              least_words: int = 0, passages: tuple[int, int] | None = None) -> DataFrame:
-    added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"} | ({"cleaned": "string"} if passages else {})
+    spans = repeated_spans(docs, least, text, doc_id, **limits)
+    merged = (spans.groupBy(F.col("_id").alias("_of"), F.col("_key").alias("_in"))
+              .agg(F.collect_set(F.struct("from", "until")).alias("_spans")))
+    added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     own = [c for c in docs.columns if c not in added]
     rows = docs.select(F.struct(*own).alias("_row"), F.col(doc_id).alias("_id"), _text_key(text).alias("_key"))
-
-    def one(value: str | None, found) -> tuple:
-        data, found = (value or "").encode(), [] if found is None else found
-        if not passages:
-            return remaining(data, found, least, whole_characters, least_words)
-        cleaned = remaining(data, [s for s in found if s["short"]], passages[0], True, passages[1])[0]
-        return *remaining(data, [s for s in found if not s["short"]], least, whole_characters), cleaned.decode()
+    rows = rows.join(merged, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")), "left")
 
     @F.pandas_udf(", ".join(f"{k} {v}" for k, v in added.items()))
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([one(t, s) for t, s in zip(texts, spans)], columns=list(added))
+        return pd.DataFrame([remaining(t.encode() if t else b"", s, least, whole_characters, least_words)
+                             for t, s in zip(texts, spans)], columns=list(added))
 
-    return (_with_spans(rows, spans).select("_row.*", cut(F.col(f"_row.{text}"), F.col("_spans")).alias("_cut"))
-            .select(*own, "_cut.*"))
+    return rows.select("_row.*", cut(F.col(f"_row.{text}"), F.col("_spans")).alias("_cut")).select(*own, "_cut.*")
 
 
 def _covered(spans: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

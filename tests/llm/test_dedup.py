@@ -106,9 +106,8 @@ def test_repeats_match_brute_force(spark, limits):
     assert [(bytes(r["kept"]), r["n_removed"]) for r in found] == _brute(texts, 20)
 
 
-@pytest.mark.parametrize("limits", [{}, {"most_anchor_bytes": 60, "block_bytes": 500}])
-def test_repeated_passages_by_words(spark, limits):
-    """Passages of 51 words go and those of 50 stay; longer repeated strings are found as by a search of their own."""
+def test_repeated_passages_by_words(spark):
+    """Shared passages of 51 words go, those of 50 stay."""
     rng = random.Random(6)
 
     def word():
@@ -119,13 +118,13 @@ def test_repeated_passages_by_words(spark, limits):
 
     passages = [" ".join(word() for _ in range(n)) for n in (51, 50, 90, 30, 51)]
     texts = [f"{own()} {p} {own()}" for p in passages for _ in range(3)] + [None, "", f"{passages[2]} {passages[2]}"]
-    found = repeats.remove_repeats_and_passages(_docs(spark, texts), least=250, passage_bytes=60, **limits).orderBy("doc_id").collect()
-    assert [(bytes(r["kept"]), r["n_removed"]) for r in found] == _brute(texts, 250)
-    for row, text in zip(found, texts[:15]):
-        passage = passages[row["doc_id"] // 3]
-        assert (passage in row["cleaned"]) == (len(passage.split()) <= 50)
-        assert text.startswith(row["cleaned"][:30]) and text.endswith(row["cleaned"][-30:])
-    assert [r["cleaned"].strip() for r in found[15:]] == ["", "", ""]
+    cut = repeats.remove_repeats(_docs(spark, texts), least=60, least_words=51, whole_characters=True).orderBy("doc_id")
+    found = [bytes(r["kept"]).decode() for r in cut.collect()]
+    for i, text in enumerate(texts[:15]):
+        passage = passages[i // 3]
+        assert (passage in found[i]) == (len(passage.split()) <= 50)
+        assert text.startswith(found[i][:30]) and text.endswith(found[i][-30:])
+    assert [t.strip() for t in found[15:]] == ["", "", ""]
 
 
 def test_repeats_leave_whole_characters(spark):
