@@ -32,6 +32,8 @@ PASSAGE_WORDS, PASSAGE_BYTES = 51, 240
 BLOCK_BYTES, MOST_ANCHOR_BYTES = 1 << 19, 1 << 20
 # Texts are read in parts of at most this many bytes, overlapping by a window.
 PART_BYTES = 4 << 20
+# Documents are told apart roughly by so many buckets before their texts are shuffled.
+BUCKETS = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 U64 = np.uint64
 
@@ -192,6 +194,15 @@ def _text_key(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def _bucket(doc_id: str = "_id", key: str = "_key") -> Column:
+    return F.pmod(F.xxhash64(doc_id, key), F.lit(BUCKETS)).alias("_bucket")
+
+
+def _buckets(named: DataFrame) -> DataFrame:
+    """The buckets of the named documents, at most ``BUCKETS`` rows; texts in others need not be shuffled."""
+    return F.broadcast(named.select(_bucket()).distinct())
+
+
 def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text", doc_id: str = "doc_id",
                    block_bytes: int = BLOCK_BYTES, most_anchor_bytes: int = MOST_ANCHOR_BYTES) -> DataFrame:
     """Spans (``from``, ``until``, in bytes) that repeated strings cover, by ``_id`` and ``_key`` of the document.
@@ -237,7 +248,8 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text"
     heavy = weights.filter(F.col("bytes") > most_anchor_bytes).select("anchor").withColumn("heavy", F.lit(True))
     requests = (wanted.join(heavy, "anchor", "left").groupBy(F.col("_id").alias("_of"), F.col("_key").alias("_in"))
                 .agg(F.collect_list(F.struct("anchor", "copies", "start", "length", "heavy")).alias("wanted")))
-    pieces = (texts.join(requests, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")))
+    pieces = (texts.withColumn("_bucket", _bucket()).join(_buckets(wanted), "_bucket", "left_semi").drop("_bucket")
+              .join(requests, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")))
               .dropDuplicates(["_id", "_key"])
               .select("_id", "_key", "_text", F.explode("wanted").alias("w"))
               .select("_id", "_key", "w.*", F.expr("substring(_text, int(w.start + 1), int(w.length))").alias("piece")))
@@ -296,13 +308,18 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES, text: str = "text"
     whole words go, a stretch being text whose every string of ``least`` bytes
     repeats.  Own columns of these names are replaced.
     """
-    spans = repeated_spans(docs, least, text, doc_id, **limits)
+    spans = repeated_spans(docs, least, text, doc_id, **limits).checkpoint()
     merged = (spans.groupBy(F.col("_id").alias("_of"), F.col("_key").alias("_in"))
               .agg(F.collect_set(F.struct("from", "until")).alias("_spans")))
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     own = [c for c in docs.columns if c not in added]
     rows = docs.select(F.struct(*own).alias("_row"), F.col(doc_id).alias("_id"), _text_key(text).alias("_key"))
-    rows = rows.join(merged, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")), "left")
+    rows = rows.withColumn("_bucket", _bucket())
+    cut_ones = rows.join(_buckets(spans), "_bucket", "left_semi").join(
+        merged, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_key") == F.col("_in")), "left").select("_row", "_spans")
+    whole_ones = rows.join(_buckets(spans), "_bucket", "left_anti").select(
+        "_row", F.lit(None).cast(merged.schema["_spans"].dataType).alias("_spans"))
+    rows = cut_ones.unionByName(whole_ones)
 
     @F.pandas_udf(", ".join(f"{k} {v}" for k, v in added.items()))
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
