@@ -8,6 +8,8 @@ and one end mark.  Bytes are pieces too, so every word has a segmentation.
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,9 @@ SLOT_BITS = 20
 END = ""  # the end mark among the words; no word is empty
 # This many of the most frequent words are sent to every task; rarer ones are joined.
 COMMON_WORDS = 200_000
+# Longer words, such as whole texts in scripts without blanks, are scored one at a time.
+LONG_WORD = 1_000
+STRETCH = 1 << 16  # bytes of a long word whose pieces are held at once
 SMOOTHING = 0.1
 
 
@@ -38,6 +43,11 @@ def read_pieces(path: str) -> list[bytes]:
     return list(dict.fromkeys([*kept, *(bytes([b]) for b in range(256))]))
 
 
+def _log_add(a: float, b: float) -> float:
+    low, high = (a, b) if a < b else (b, a)
+    return high + math.log1p(math.exp(low - high))
+
+
 class Lattice:
     """Log probabilities of words under unigram probabilities of pieces."""
 
@@ -90,9 +100,10 @@ class Lattice:
                     yield start, end, words[rows], piece
 
     def _batches(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Words of similar length as padded rows of bytes, with a blank in front."""
+        """Words of similar length as padded rows of bytes, with a blank in front; long words are left out."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         order = np.argsort(lengths, kind="stable")
+        order = order[lengths[order] <= LONG_WORD + 1]
         at = 0
         while at < len(order):
             # up to 2 ** 20 cells, and no row more than twice as long as another
@@ -113,9 +124,49 @@ class Lattice:
                 arcs.append((start, end, rows, piece))
         return ahead
 
+    def _pieces_from(self, word: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(starts, ends, pieces) of all pieces that start in one stretch of a long word, by their start."""
+        stop = min(len(word), begin + STRETCH)
+        text = np.frombuffer(word[begin:stop + self.longest], np.uint8).astype(np.uint64) + np.uint64(1)
+        hashes, found = np.zeros(stop - begin, np.uint64), []
+        for length in range(1, min(self.longest, len(text)) + 1):
+            hashes = hashes[:len(text) - length + 1]  # later starts have no room for so long a piece
+            hashes = (hashes + text[length - 1:length - 1 + len(hashes)]) * MULTIPLIER
+            starts, piece = self._find(hashes)
+            found.append((starts + begin, starts + begin + length, piece))
+        starts, ends, pieces = map(np.concatenate, zip(*found))
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order], pieces[order]
+
+    def _forward_long(self, word: bytes) -> array:
+        ahead = array("d", [-math.inf]) * (len(word) + 1)
+        ahead[0] = 0.0
+        for begin in range(0, len(word), STRETCH):
+            starts, ends, pieces = self._pieces_from(word, begin)
+            for start, end, log_p in zip(starts.tolist(), ends.tolist(), self.log_p[pieces].tolist()):
+                ahead[end] = _log_add(ahead[end], ahead[start] + log_p)
+        return ahead
+
+    def _counts_long(self, word: bytes) -> np.ndarray:
+        """``expected_counts`` of one long word."""
+        counts, ahead = np.zeros(len(self.log_p)), np.frombuffer(self._forward_long(word))
+        behind = array("d", [-math.inf]) * (len(word) + 1)
+        behind[-1] = 0.0
+        for begin in reversed(range(0, len(word), STRETCH)):
+            starts, ends, pieces = self._pieces_from(word, begin)
+            log_p = self.log_p[pieces]
+            for start, end, step in zip(starts[::-1].tolist(), ends[::-1].tolist(), log_p[::-1].tolist()):
+                behind[start] = _log_add(behind[start], step + behind[end])
+            share = np.exp(ahead[starts] + log_p + np.frombuffer(behind)[ends] - ahead[-1])
+            counts += np.bincount(pieces, share, len(counts))
+        return counts
+
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of the probability of each word."""
         scores = np.zeros(len(words))
+        for row, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                scores[row] = self._forward_long(b" " + word)[-1]
         for rows, lengths, text in self._batches(words):
             scores[rows] = self._forward(text)[lengths, np.arange(len(rows))]
         return scores
@@ -123,6 +174,9 @@ class Lattice:
     def expected_counts(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations by their probability."""
         counts = np.zeros(len(self.log_p))
+        for word, weight in zip(words, weights.tolist()):
+            if len(word) > LONG_WORD:
+                counts += weight * self._counts_long(b" " + word)
         for rows, lengths, text in self._batches(words):
             arcs: list = []
             ahead = self._forward(text, arcs)
@@ -161,6 +215,22 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
             .filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def least_common(counts: DataFrame, most: int) -> int:
+    """An ``n`` that at most ``most`` words reach.
+
+    Words of about equal frequency are taken or left together, so only a few thousand
+    group sizes reach the driver.
+    """
+    groups = (counts.groupBy(F.floor(F.log2("n") * 64).alias("about"))
+              .agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect())
+    least, taken = 1 << 62, 0
+    for group in sorted(groups, key=lambda g: -g.about):
+        if taken + group.words > most:
+            break
+        least, taken = group.least, taken + group.words
+    return least
+
+
 def learn_pieces(counts: DataFrame, pieces: list[bytes], rounds: int = 3) -> tuple[np.ndarray, float]:
     """Natural log probabilities of the pieces and of the end mark, by expectation maximisation.
 
@@ -206,8 +276,9 @@ def score_documents(docs: DataFrame, training: DataFrame, pieces: list[bytes], t
     counts = count_words(training, text).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     log_p, log_end = learn_pieces(counts, pieces, rounds)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(common).collect()  # bounded by ``common``
-    least = frequent[-1] if len(frequent) == common else None
+    short = F.octet_length("word") <= LONG_WORD
+    is_sent = (F.col("word") == END) | (short & (F.col("n") >= least_common(counts.filter(short), common)))
+    frequent = counts.filter(is_sent).collect()  # at most ``common`` short words and the end mark
     shared = sc.broadcast((pieces, log_p, [r.word for r in frequent], np.array([r.n for r in frequent], float)))
     whole = size.tokens + SMOOTHING * (size.distinct + 1)
 
@@ -241,10 +312,10 @@ def score_documents(docs: DataFrame, training: DataFrame, pieces: list[bytes], t
                                  "rare array<string>")
               .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
     rest = scored.select("_row", F.explode("rare").alias("word"))
-    if least is None:  # every training word was sent: the rest are new
+    if len(frequent) == size.distinct:  # every training word was sent: the rest are new
         rest = rest.withColumn("n", F.lit(None).cast("long"))
     else:
-        rest = rest.join(counts.filter(F.col("n") <= least.n), "word", "left")
+        rest = rest.join(counts.filter(~is_sent), "word", "left")
     n = F.coalesce("n", F.lit(0))
     rest = rest.groupBy("_row").agg(F.count("n").alias("more_known"),
                                     F.sum(F.log10((n + SMOOTHING) / F.lit(float(whole)))).alias("more_base"))

@@ -88,6 +88,18 @@ def test_lattice_sums_all_segmentations():
     assert np.isclose((used * [len(s) for s in pieces]).sum(), sum(len(w) + 1 for w in words))
 
 
+def test_long_words_score_like_short_ones(monkeypatch):
+    pieces = lattice.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
+    log_p = -np.log(np.arange(len(pieces)) + 10.0)
+    model, rng = lattice.Lattice(pieces, log_p), random.Random(5)
+    words = ["".join(rng.choice(["the", "ing", "日本", "ü", "x", "и"]) for _ in range(n)).encode() for n in (1, 30, 200)]
+    scores, counts = model.word_scores(words), model.expected_counts(words, np.array([1.0, 2.0, 3.0]))
+    monkeypatch.setattr(lattice, "LONG_WORD", 0)  # every word goes the way of the long ones,
+    monkeypatch.setattr(lattice, "STRETCH", 37)   # in many stretches
+    assert np.allclose(model.word_scores(words), scores)
+    assert np.allclose(model.expected_counts(words, np.array([1.0, 2.0, 3.0])), counts)
+
+
 def test_long_pieces_count():
     pieces = lattice.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
     long = [p for p in pieces if len(p) > 16]
