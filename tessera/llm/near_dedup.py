@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -178,13 +178,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     kept: the one with that id, once if the row repeats.  Null ids count only
     where a component has no other.  Empty texts are alike.
     """
-    prints = fingerprints(docs, text, doc_id, words).checkpoint()  # the texts are hashed once
+    prints = (fingerprints(docs, text, doc_id, words).withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint())  # the texts are hashed once
     values = prints.select(F.col("fingerprint").alias("value")).distinct().checkpoint()
     roots = connected_components(near_links(values, radius)).withColumnRenamed("node", "fingerprint")
     grouped = (prints.join(roots, "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = grouped.groupBy("root").agg(F.min(doc_id).alias("component_id"))
-    same_row = Window.partitionBy("root", doc_id).orderBy("fingerprint")
-    return (grouped.join(smallest, "root").withColumn("_turn", F.row_number().over(same_row))
-            .select(doc_id, "fingerprint", "component_id",
-                    (F.col(doc_id).eqNullSafe(F.col("component_id")) & (F.col("_turn") == 1)).alias("kept")))
+    # One aggregate finds the row to keep, so a group of any size needs no order of its own.
+    first = F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), "_row")).alias("first")
+    return (grouped.join(grouped.groupBy("root").agg(first), "root")
+            .select(doc_id, "fingerprint", F.col("first.id").alias("component_id"),
+                    (F.col("_row") == F.col("first._row")).alias("kept")))
