@@ -129,9 +129,11 @@ def reply_order(linked: DataFrame, conversation: str = "conv_id", turn: str = "t
     while not jumps.filter("up is not null").isEmpty():
         above = jumps.select(F.col("_message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
                              F.col("root").alias("top"))
-        jumps = (jumps.join(above, "up", "left")
+        # Finished rows stay out of the join: they have no key and would all meet in one task.
+        moved = (jumps.filter("up is not null").join(above, "up", "left")
                  .select("_message", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         F.coalesce("top", "root").alias("root"))).checkpoint()
+                         F.coalesce("top", "root").alias("root")))
+        jumps = jumps.filter("up is null").unionByName(moved).checkpoint()
     turns = linked.select(F.col("_message").alias("root"), F.coalesce(turn, F.lit(-1)).alias("thread"))
     placed = linked.join(jumps.drop("up"), "_message").join(turns, "root")
     order = [F.col(c) for c in ("thread", "root", "depth", turn, "_message")]
@@ -148,6 +150,8 @@ def rebuild(messages: DataFrame, conversation: str = "conv_id", turn: str = "tur
     added = ["reply_to", "thread", "depth", "position"]
     columns = [c for c in messages.columns if c not in (*added, "own_text")]
     linked = link_replies(messages.select(*columns), conversation, turn, text).checkpoint()
-    answered = linked.select(F.col("_message").alias("_parent"), F.col(turn).alias("reply_to"))
-    placed = reply_order(linked, conversation, turn).join(answered, "_parent", "left")
+    # A message without a parent meets itself, so that rows without a key do not gather in one task.
+    answered = linked.select(F.col("_message").alias("_answered"), F.col(turn).alias("_turn"))
+    placed = (reply_order(linked, conversation, turn).withColumn("_answered", F.coalesce("_parent", "_message"))
+              .join(answered, "_answered", "left").withColumn("reply_to", F.when(F.col("_parent").isNotNull(), F.col("_turn"))))
     return placed.select(*[F.col("own_text").alias(text) if c == text else F.col(c) for c in columns], *added)
