@@ -67,7 +67,11 @@ def write_ingest(ledger: DataFrame, out_dir: str) -> None:
     """
     spark = ledger.sparkSession
     ledger.write.mode("errorifexists").parquet(f"{out_dir}/ledger")
-    written = spark.read.parquet(f"{out_dir}/ledger")
+    write_feed_tables(spark.read.parquet(f"{out_dir}/ledger"), out_dir)
+
+
+def write_feed_tables(written: DataFrame, out_dir: str) -> None:
+    """Write the typed ok lines of each feed, and then the quarantine, of a ledger that is already written."""
     for feed in FEEDS:
         D.typed_ok_lines(written, feed).write.mode("errorifexists").parquet(f"{out_dir}/feeds/{feed}")
     (written.filter(F.col("status") == "bad")
