@@ -46,30 +46,42 @@ def word_counts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sho
             .filter(F.col("n") >= least))
 
 
+def _shared_start(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many letters each path shares with the one before or after it, whichever are more.
+
+    The first and the last path have a neighbour elsewhere and count as shared whole.
+    """
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(codes)) - starts[row]
+    before = np.maximum(row - 1, 0)
+    same = (place < lengths[before]) & (codes[np.minimum(starts[before] + place, len(codes) - 1)] == codes)
+    differs = np.append(np.where(same, lengths[row], place), 0)
+    shared = np.where(lengths > 0, np.minimum.reduceat(differs, starts), 0)
+    shared[0] = lengths[0]
+    return np.maximum(shared, np.append(shared[1:], lengths[-1]))
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every prefix that reaches a word's middle, and the letter after it (0: the end).
+    """The hash of every prefix from a path's middle on that another path may share, and the letter after it (0: the end).
 
-    The word with number ``id`` has entry 2 * id as it is and the next one backwards.
+    The paths come in order, so whatever a path shares with any other it shares with a neighbour.
     """
-    for batch in (part for whole in batches for part in text_slices(whole, "word")):
-        codes = np.frombuffer("".join(batch.column("word").to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = pc.utf8_length(batch.column("word")).to_numpy(zero_copy_only=False).astype(np.int64)
-        starts = np.cumsum(lengths) - lengths
-        place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    for batch in (part for whole in batches for part in text_slices(whole, "path") if len(part)):
+        codes = np.frombuffer("".join(batch.column("path").to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
+        lengths = pc.utf8_length(batch.column("path")).to_numpy(zero_copy_only=False).astype(np.int64)
+        starts, entry = np.cumsum(lengths) - lengths, batch.column("entry").to_numpy()
         first = (lengths - 1) // 2
-        counts = lengths - first + 1
+        counts = np.maximum(0, _shared_start(codes, starts, lengths) - first + 1)
         row = np.repeat(np.arange(len(lengths)), counts)
         at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + first[row]
-        for back, factor in enumerate(FACTORS):
-            turned = codes[np.repeat(starts + lengths - 1, lengths) - place] if back else codes
-            powers = np.cumprod(np.full(lengths.max(initial=0) + 1, factor, np.uint64))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(turned * powers[place])])
-            after = np.append(turned, np.uint64(0))[starts[row] + at]
-            after[at == lengths[row]] = 0
-            entry = 2 * batch.column("id").to_numpy()[row] + back
-            nodes = (sums[starts[row] + at] - sums[starts[row]]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(at, pa.int32()), pa.array(nodes),
-                                              pa.array(after.astype(np.int32))], ["entry", "at", "node", "after"])
+        powers = np.array([np.cumprod(np.full(lengths.max() + 1, factor, np.uint64)) for factor in FACTORS])
+        place = np.arange(len(codes)) - np.repeat(starts, lengths)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[np.repeat(entry % 2, lengths), place])])
+        after = np.append(codes, np.uint64(0))[starts[row] + at]
+        after[at == lengths[row]] = 0
+        nodes = (sums[starts[row] + at] - sums[starts[row]]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(entry[row]), pa.array(at, pa.int32()), pa.array(nodes),
+                                          pa.array(after.astype(np.int32))], ["entry", "at", "node", "after"])
 
 
 def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +91,10 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges however long it is.  An edge has the ``label`` to match, and leads to a
     ``child`` or ends the word ``ends``.
     """
-    prefixes = words.select("id", "word").mapInArrow(_prefixes, "entry long, at int, node long, after int")
+    # The word with number id has entry 2 * id as it is and the next one backwards.
+    paths = words.select(F.stack(F.lit(2), F.col("id") * 2, "word", F.col("id") * 2 + 1, F.reverse("word")).alias("entry", "path"))
+    prefixes = (paths.orderBy(F.col("entry") % 2, "path")
+                .mapInArrow(_prefixes, "entry long, at int, node long, after int"))
     forks = prefixes.groupBy("node").agg(F.min("after").alias("a"), F.max("after").alias("b")).filter("a <> b")
     stops = (prefixes.join(forks.select("node"), "node", "left_semi").groupBy("entry")
              .agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("stops")))
