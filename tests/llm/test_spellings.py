@@ -54,6 +54,20 @@ def test_groups_match_brute_force(spark):
     assert {tuple(r) for r in spellings.spelling_groups(rows).collect()} == _brute(counts)
 
 
+def test_neighbours_that_meet_at_the_end_of_a_batch(spark):
+    """Made-up words, read few at a time, so that many neighbours stand last in their batch."""
+    rng = random.Random(2)
+    counts = {"".join(rng.choice("ab") for _ in range(rng.randint(7, 10))): rng.choice([2, 30, 400]) for _ in range(250)}
+    rows = spark.createDataFrame([*counts.items()], "word string, n long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        assert {tuple(r) for r in spellings.spelling_groups(rows).collect()} == _brute(counts)
+    finally:
+        spark.conf.set(size, usual)
+
+
 def test_very_long_words_that_share_their_start(spark):
     long = "".join(random.Random(1).choice("abcdefgh") for _ in range(50_000))
     rows = spark.createDataFrame([(long, 100), (long[:30_000] + long[30_001:], 2), (long[:10] + "z" + long[10:], 3),
