@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tessera.operators.prepare import drop_incomplete, train_test, with_folds
+from tessera.operators.prepare import drop_incomplete, spread, train_test, with_folds
 from tessera.plans.inputs import complete_rows
 from tessera.sources.csv_io import read_csv, write_csv
 from tessera.sources.tables import FEED_SCHEMAS
@@ -106,3 +106,10 @@ def test_encoding_with_rare_and_unseen_values(spark, monkeypatch):
     assert {r["width"] for r in found} == {8} and features.encoded_values(rows, "value", ["c"], vocab, spare_slot=False).count() == 11
     with pytest.raises(Exception, match="outside the vocabulary"):
         features.encoded_values(new, "value", ["c"], vocab, spare_slot=False).collect()
+
+
+def test_spread_bounds_the_rows_of_a_partition(spark):
+    rows = spark.range(0, 10_000, 1, 1)
+    sizes = [r["count"] for r in spread(rows, most=500).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 600
+    assert spread(rows, most=10_000) is rows
