@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.ml import PipelineModel
 
-from tessera.operators import models, penalties, selection
+from tessera.operators import boosting, models, penalties, selection
 from tessera.operators.models import categorical_preparation
 from tessera.operators.prepare import with_folds
 from tessera.plans import classification, clustering, regression
@@ -65,6 +65,30 @@ def test_forests_cut_at_a_depth_score_like_shallower_fits(spark, sf0001, scratch
         selection.cross_validate(data, lambda p: models.forest_regressor(**p), points, selection.rmse_of, k=2), rel=1e-9)
 
 
+def test_boosted_trees_grown_together_score_like_separate_fits(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "id * 37 % 101 a", "id * id % 89 b", "cast(id % 2 as int) fold")
+    rows = rows.selectExpr("*", "a * 3 + if(b > 40, 100, 0) + a * b / 50 + id % 7 target")
+    data = models.numeric_preparation(rows, ["a", "b"]).transform(rows).select("features", "target", "fold").persist()
+    points = selection.grid(max_depth=[2, 3], max_bins=[4, 16])
+    wanted = selection.cross_validate(data, lambda p: models.gbt_regressor(**p), points, selection.rmse_of, k=2)
+    grid = [(p["max_depth"], p["max_bins"]) for p in points]
+    assert boosting.cross_validate_boosting(data, grid, k=2) == pytest.approx(wanted, rel=1e-6)
+    monkeypatch.setattr(boosting, "STATE_BYTES", 1)  # one bin count at a time
+    assert boosting.cross_validate_boosting(data, grid, k=2) == pytest.approx(wanted, rel=1e-6)
+
+
+def test_a_boosted_grid_needs_no_more_jobs_than_its_deepest_trees(spark, sf0001):
+    """Every model of the grid grows in the same passes over the rows."""
+    context, train = spark.sparkContext, training_side(spark, sf0001, "reg_train")
+    context.setJobGroup("boosted grid", "all depths and bin counts")
+    try:
+        assert regression.cv_scores(train, "gbt").count() == 35
+        jobs = context.statusTracker().getJobIdsForGroup("boosted grid")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 70 <= len(jobs) <= 100  # ten trees of seven levels, and the preparation
+
+
 def test_penalties_from_sums_score_like_separate_fits(spark, sf0001):
     data = _folded(spark, sf0001, "reg_train", lambda rows: models.numeric_preparation(rows, REGRESS_FEATURES))
     points = [(0.0, 0.0), (0.5, 0.0), (0.3, 0.5), (1.0, 1.0), (90.0, 0.7)]
