@@ -4,18 +4,23 @@ Fitting, assignment and silhouette are MLlib's compiled, distributed code:
 k-means iterations broadcast the centres and aggregate sums; the silhouette
 uses per-cluster sums (k rows) instead of pairwise distances.  The
 within-cluster cost is computed from the same per-cluster sums, so every
-measure is one aggregate over the rows plus model-sized arithmetic.
+measure is one aggregate over the rows plus model-sized arithmetic.  A sweep over
+many k moves all their centres in shared passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.common import _py2java
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -24,6 +29,7 @@ from tessera.operators.selection import default_parallelism
 
 LETTERS = [chr(ord("a") + i) for i in range(26)]
 _VECTOR = "__features"
+STARTED_ROWS = 100_000_000  # over all k-means starts that run at once
 
 
 def _assembler(feature_cols: Sequence[str]) -> VectorAssembler:
@@ -123,41 +129,124 @@ def _one(spark: SparkSession, name: str, value: float) -> DataFrame:
     return spark.createDataFrame([(float(value),)], StructType([StructField(name, DoubleType(), True)]))
 
 
-def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: int = 12345,
-          parallelism: int | None = None) -> tuple[dict[int, PipelineModel], DataFrame]:
+def _starts(vectors: DataFrame, ks: Sequence[int], seed: int, together: int) -> dict[int, np.ndarray]:
+    """The centres that MLlib's k-means begins with for each k; all starts read the same unpacked vectors."""
+    spark = vectors.sparkSession
+    learners = spark.sparkContext._jvm.org.apache.spark
+    rows = learners.ml.util.DatasetUtils.columnToOldVector(vectors._jdf, _VECTOR)
+    rows.persist(learners.storage.StorageLevel.MEMORY_AND_DISK())
+
+    def start(k: int) -> np.ndarray:
+        fitted = learners.mllib.clustering.KMeans().setK(k).setMaxIterations(0).setSeed(seed).run(rows)
+        return np.array([list(c.toArray()) for c in fitted.clusterCenters()])
+
+    try:
+        rows.count()
+        with ThreadPoolExecutor(together) as pool:
+            return dict(zip(ks, pool.map(start, ks)))
+    finally:
+        rows.unpersist(False)
+
+
+def _model(spark: SparkSession, k: int, seed: int, centres: np.ndarray) -> KMeansModel:
+    """An MLlib model with the given centres."""
+    learners = spark.sparkContext._jvm.org.apache.spark
+    vectors = _py2java(spark.sparkContext, [Vectors.dense(c) for c in centres])
+    fitted = learners.ml.clustering.KMeansModel(f"kmeans_{k}", learners.mllib.clustering.KMeansModel(vectors))
+    return _kmeans(k, seed)._copyValues(KMeansModel(fitted))
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point (a column of ``x``); of equally near ones, the first."""
+    return ((centres * centres).sum(axis=1)[:, None] - (2 * centres) @ x).argmin(axis=0)
+
+
+def _summed(rows: DataFrame, measure: Callable[[np.ndarray], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """``measure`` gives an array for each k from some points, the columns of its argument; the sums of these arrays over all rows."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            for k, part in measure(x).items():
+                sums[k] = sums.get(k, 0) + part
+        yield pa.RecordBatch.from_pydict({"k": list(sums), "sums": [m.ravel() for m in sums.values()]},
+                                         pa.schema([("k", pa.int32()), ("sums", pa.list_(pa.float64()))]))
+
+    cells = (rows.mapInArrow(add_up, "k int, sums array<double>").select("k", F.posexplode("sums").alias("cell", "part"))
+             .groupBy("k", "cell").agg(F.sum("part").alias("total")).groupBy("k").agg(F.sort_array(F.collect_list(F.struct("cell", "total"))).alias("cells")))
+    return {r.k: np.array([c.total for c in r.cells]) for r in cells.collect()}  # a few numbers a centre
+
+
+def _cluster_totals(rows: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each k one row a centre, over the points nearest to it: their number, squared lengths and coordinates, added up."""
+    def measure(x: np.ndarray) -> dict[int, np.ndarray]:
+        columns, found = [None, (x * x).sum(axis=0), *x], {}
+        for k, c in centres.items():
+            nearest = _nearest(x, c)
+            found[k] = np.column_stack([np.bincount(nearest, column, len(c)) for column in columns])
+        return found
+
+    return {k: total.reshape(len(centres[k]), -1) for k, total in _summed(rows, measure).items()}
+
+
+def _silhouette_totals(rows: DataFrame, centres: dict[int, np.ndarray], totals: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each k the sum of all points' silhouettes, from the clusters' totals."""
+    def measure(x: np.ndarray) -> dict[int, np.ndarray]:
+        at, squares, found = np.arange(x.shape[1]), (x * x).sum(axis=0), {}
+        for k, c in centres.items():
+            used = totals[k][:, 0] > 0
+            n, lengths, *sums = totals[k][used].T
+            own = (np.cumsum(used) - 1)[_nearest(x, c)]
+            apart = squares + (lengths / n)[:, None] - (2 * np.array(sums) / n).T @ x  # mean squared distance to each cluster
+            inner = apart[own, at] * n[own] / np.maximum(n[own] - 1, 1)
+            apart[own, at] = np.inf
+            other = apart.min(axis=0)
+            most = np.maximum(inner, other)
+            found[k] = np.array([np.sum(np.where((n[own] > 1) & (most > 0), (other - inner) / np.where(most > 0, most, 1), 0.0))])
+        return found
+
+    return _summed(rows, measure)
+
+
+def sweep(df: DataFrame, feature_cols: Sequence[str], ks: Sequence[int], seed: int = 12345, parallelism: int | None = None,
+          max_iter: int = 20, tol: float = 1e-4) -> tuple[dict[int, PipelineModel], DataFrame]:
     """Fit k-means for every k and measure each model's silhouette and cost.
 
-    The feature vectors are assembled and persisted once and shared by every
-    fit and measure.  The fits are independent Spark jobs, submitted from a
-    thread pool so that small fits overlap.  Returns the models per k and
-    ``(k, silhouette, wssse)``.
+    The centres start as MLlib's do.  From then on one pass over the rows moves the
+    centres of every k, so the sweep reads the rows about as often as a single fit.
+    Returns the models per k and ``(k, silhouette, wssse)``.
     """
     spark = df.sparkSession
-    parallelism = parallelism or min(32, max(default_parallelism(spark), len(ks)))
     assembler = _assembler(feature_cols)
     vectors = assembler.transform(df.select(*feature_cols)).persist()
-    evaluator = ClusteringEvaluator(featuresCol=_VECTOR, predictionCol="prediction", metricName="silhouette",
-                                    distanceMeasure="squaredEuclidean")
-
-    def one(k: int):
-        km = _kmeans(k, seed).fit(vectors)
-        assigned = km.transform(vectors)
-        sil = float(evaluator.evaluate(assigned))
-        sums = cluster_sums(assigned.withColumn("prediction", F.col("prediction").cast("int")),
-                            feature_cols, "prediction")
-        cost = wssse_value(sums, feature_cols, "prediction", centres_of(km))
-        return k, PipelineModel(stages=[assembler, km]), sil, cost
-
     try:
-        with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            results = list(pool.map(one, ks))
+        rows = vectors.select(*[F.col(c).cast("double") for c in feature_cols])
+        # Each start keeps a number for every row.
+        together = max(1, min(parallelism or default_parallelism(spark), STARTED_ROWS // max(1, vectors.count())))
+        centres = _starts(vectors, ks, seed, together)
+        moving = dict(centres)
+        for _ in range(max_iter):
+            for k, total in _cluster_totals(rows, moving).items():
+                n = total[:, :1]
+                centres[k] = np.where(n > 0, total[:, 2:] / np.maximum(n, 1), moving[k])
+            moving = {k: centres[k] for k, old in moving.items() if ((centres[k] - old)**2).sum(axis=1).max() > tol * tol}
+            if not moving:
+                break
+        totals = _cluster_totals(rows, centres)
+        if any((total[:, 0] > 0).sum() < 2 for total in totals.values()):
+            raise ValueError("silhouette needs at least two clusters")
+        silhouettes = _silhouette_totals(rows, centres, totals)
     finally:
         vectors.unpersist()
+    measures = []
+    for k in ks:
+        n, lengths, sums = totals[k][:, 0], totals[k][:, 1], totals[k][:, 2:]
+        cost = np.sum(lengths - 2 * (centres[k] * sums).sum(axis=1) + n * (centres[k]**2).sum(axis=1))
+        measures.append((k, float(silhouettes[k][0] / n.sum()), float(cost)))
     table = spark.createDataFrame(
-        [(k, s, c) for k, _, s, c in results],
-        StructType([StructField("k", IntegerType(), False), StructField("silhouette", DoubleType(), True),
-                    StructField("wssse", DoubleType(), True)]))
-    return {k: m for k, m, _, _ in results}, table
+        measures, StructType([StructField("k", IntegerType(), False), StructField("silhouette", DoubleType(), True),
+                              StructField("wssse", DoubleType(), True)]))
+    return {k: PipelineModel(stages=[assembler, _model(spark, k, seed, centres[k])]) for k in ks}, table
 
 
 def choose_k(sweep_table: DataFrame, rule: str = "peak") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from tessera.operators import clustering as C
@@ -132,3 +133,18 @@ def test_choose_k_on_recorded_sweep(spark):
     df = spark.createDataFrame(RECORDED_SWEEP, "k int, silhouette double, wssse double")
     assert C.choose_k(df).first()["k"] == 5
     assert C.choose_k(df, "max").first()["k"] == 2
+
+
+def test_a_sweep_gives_separate_fits_in_shared_passes(spark):
+    rows = spark.range(3000).selectExpr("cast(id * 37 % 101 as double) a", "cast(pow(id % 89, 2) / 80 as double) b").coalesce(2).persist()
+    ks, jobs = range(2, 8), lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    models, table = C.sweep(rows, ["a", "b"], ks)
+    used, before = jobs() - before, jobs()
+    for r in table.collect():
+        fit = C.fit_kmeans(rows, ["a", "b"], r["k"])
+        assert np.array(C.centres_of(models[r["k"]])) == pytest.approx(np.array(C.centres_of(fit)))
+        assigned = C.assign(rows, fit)
+        assert r["silhouette"] == pytest.approx(C.silhouette_value(assigned, ["a", "b"], "cluster"))
+        assert r["wssse"] == pytest.approx(C.wssse(assigned, ["a", "b"], "cluster", C.centres_of(fit)).first()[0])
+    assert used < (jobs() - before) / 2
