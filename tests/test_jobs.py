@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import classification, clustering, regression
+from tessera.plans import classification, clustering, regression, store
 from tessera.plans.inputs import clean_points, complete_rows
 
 
@@ -76,6 +76,7 @@ def test_regression_tunes_each_family_once(spark, sf0001, scratch, monkeypatch):
         return spark.createDataFrame(rows, [*names, "mean_rmse"])
 
     monkeypatch.setattr(regression, "cv_scores", scores)
+    monkeypatch.setattr(store, "work_root", lambda _: scratch)  # no other job may find these scores
     spark.conf.set("tessera.reuse", "false")
     try:
         answers = regression.regress_table(spark, sf0001, out_path=f"{scratch}/out")
