@@ -176,6 +176,12 @@ def test_every_document_has_one_row_of_fingerprints(spark, scratch):
     assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t or "")) for i, t in rows)
 
 
+def test_documents_are_put_in_order_once_for_both_fingerprints(spark, scratch):
+    spark.range(9).selectExpr("id doc_id", "repeat('word ', id) text").write.parquet(f"{scratch}/documents.parquet")
+    plan = queries.edited_fingerprints(queries.read_documents(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2  # all texts, and the first of each range
+
+
 def test_replies_follow_what_they_quote(spark):
     # Messages made up for the test.
     talk = [(1, 0, "u", "Shall we meet?\nAt noon?"), (1, 1, "a", "> Shall we meet?\nYes."), (1, 2, "b", "> At noon?\nNo, later."),
