@@ -92,3 +92,12 @@ def test_counted_words(spark):
 def test_no_words(spark):
     assert spellings.spelling_groups(spellings.word_counts(_docs(spark, []))).count() == 0
     assert spellings.spelling_groups(_docs(spark, ["a"]).select(F.lit("lonely").alias("word"), F.lit(1).alias("n"))).count() == 1
+
+
+def test_trie_edges_are_looked_up_where_they_lie(spark):
+    edges, _ = spellings.trie(spark.createDataFrame([(0, "lantern"), (1, "lanterns"), (2, "lancers")], "id long, word string"))
+    try:
+        plan = edges.groupBy("node").count()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("InMemoryRelation")[0] and edges.count() > 0
+    finally:
+        edges.unpersist()
