@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import byte_pairs, fingerprints, lattice, packing, quality, queries, quotations, shards
+from tessera.llm.pieces import PieceTable
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "don't  stop\n\n\nnow'll 123abc...", "\n\n\nb", "日本語" * 40, "\U00031350x <|endoftext|>",
@@ -176,6 +178,21 @@ def test_every_document_has_one_row_of_fingerprints(spark, scratch):
     assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t or "")) for i, t in rows)
 
 
+def test_gathering_ids_takes_little_more_room_than_the_ids():
+    table = PieceTable(lambda words: [[ord(c) for c in w] for w in words])
+    table.learn(["abcd", "", "e"])
+    rows = np.tile([0, 2, 1, 0], 300_000)
+    tracemalloc.start()
+    try:
+        ids, counts = table.ids(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert bytes(ids[-9:].astype(np.uint8)) == b"abcdeabcd" and counts[:4].tolist() == [4, 1, 0, 4] and len(ids) == 2_700_000
+    assert peak < 55_000_000
+    assert [len(part) for part in table.ids(rows[:0])] == [0, 0]
+
+
 def test_documents_are_put_in_order_once_for_both_fingerprints(spark, scratch):
     spark.range(9).selectExpr("id doc_id", "repeat('word ', id) text").write.parquet(f"{scratch}/documents.parquet")
     plan = queries.edited_fingerprints(queries.read_documents(spark, scratch))._jdf.queryExecution().executedPlan().toString()
